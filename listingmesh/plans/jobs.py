@@ -60,3 +60,103 @@ def global_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def dedup_listings_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.dedup_listings(all_listings(spark, tables_dir))
+
+
+# --- normalisation --------------------------------------------------------------------------
+
+from pyspark.sql import functions as F
+
+from listingmesh.plans import checks as C
+from listingmesh.plans import loading as LD
+from listingmesh.plans import normalise as N
+from listingmesh.session import join_path, output_root
+from listingmesh.sources.publish import read_published
+
+
+def s2(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "listings_s2")
+
+
+def s3(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "listings_s3")
+
+
+def normalise_snowflake_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = join_path(output_root(spark), "source_2", "normalised")
+    LD.write_snowflake(spark, s2(spark, tables_dir), target)
+    return read_published(spark, target, "properties").select(*N.FACT_COLUMNS)
+
+
+def normalise_vertical_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    target = join_path(output_root(spark), "source_3", "normalised")
+    LD.write_vertical(spark, s3(spark, tables_dir), target)
+    written = {name: read_published(spark, target, name) for name in N.VERTICAL_TABLES}
+    return N.rejoin_vertical(written)
+
+
+def city_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.city_dimension(s2(spark, tables_dir))
+
+
+def location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.location_dimension(s2(spark, tables_dir)).select("location_id", "location", "city_id")
+
+
+def property_type_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.property_type_dimension(s2(spark, tables_dir))
+
+
+def room_config_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.room_config_dimension(s2(spark, tables_dir))
+
+
+def vertical_location_dimension(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return N.vertical_location_dimension(s3(spark, tables_dir))
+
+
+def assign_listing_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from listingmesh.operators.ids import assign_row_ids
+
+    return assign_row_ids(s2(spark, tables_dir).select("row_ord"), "row_ord", "listing_id")
+
+
+def check_snowflake_normalisation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flat = s2(spark, tables_dir)
+    return C.check_snowflake(flat, N.normalise_snowflake(flat))
+
+
+def check_vertical_roundtrip(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flat = s3(spark, tables_dir)
+    return C.vertical_diff(flat, N.normalise_vertical(flat))
+
+
+def reconstruct_snowflake_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from listingmesh.operators.ids import assign_row_ids
+
+    flat = s2(spark, tables_dir)
+    rebuilt = N.rejoin_snowflake(N.normalise_snowflake(flat))
+    positions = assign_row_ids(flat.select("row_ord"), "row_ord", "property_id")
+    return rebuilt.join(positions, "property_id").select(
+        "property_id", "row_ord", "city", "property_type", "total_rooms", "bhk",
+        F.col("dim_location").alias("location"),
+    )
+
+
+def audit_source_constraints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LD.audit_snowflake(N.normalise_snowflake(s2(spark, tables_dir)))
+
+
+def load_snowflake_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LD.load_snowflake(spark, s2(spark, tables_dir), join_path(output_root(spark), "source_2", "loaded"))
+
+
+def load_vertical_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LD.load_vertical(spark, s3(spark, tables_dir), join_path(output_root(spark), "source_3", "loaded"))
+
+
+def coerce_snowflake_types(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from listingmesh.functions.flags import parse_flag, parse_whole_number
+
+    return s2(spark, tables_dir).select(
+        "row_ord", parse_flag(F.col("balcony")).alias("balcony"), parse_whole_number(F.col("bhk")).alias("bhk")
+    )
