@@ -160,3 +160,167 @@ def coerce_snowflake_types(spark: SparkSession, tables_dir: str) -> DataFrame:
     return s2(spark, tables_dir).select(
         "row_ord", parse_flag(F.col("balcony")).alias("balcony"), parse_whole_number(F.col("bhk")).alias("bhk")
     )
+
+
+# --- profiles, audits and matching keys -----------------------------------------------------
+
+from listingmesh.operators.dedup import add_match_keys
+from listingmesh.plans import profiles as P
+
+
+def standardise_text_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.price_texts(s3(spark, tables_dir))
+
+
+def text_price_range_search(spark: SparkSession, tables_dir: str, lo=None, hi=None) -> DataFrame:
+    return P.text_price_range(s3(spark, tables_dir), lo, hi)
+
+
+def price_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.price_parse_failures(s3(spark, tables_dir))
+
+
+def listing_match_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return add_match_keys(all_listings(spark, tables_dir)).select(
+        "source", "source_key", "property_name", "location", "name_key", "location_key"
+    )
+
+
+def truncate_listing_measures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return all_listings(spark, tables_dir).select(
+        "source", "source_key", S.whole_number(F.col("price")).alias("price_whole"),
+        S.whole_number(F.col("total_area")).alias("area_whole"),
+    )
+
+
+def listing_report_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.listing_report_rows(all_listings(spark, tables_dir))
+
+
+def null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.null_profile({"listings_s2": s2(spark, tables_dir), "listings_s3": s3(spark, tables_dir)})
+
+
+def balcony_form_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.balcony_form_audit({"listings_s2": s2(spark, tables_dir), "listings_s3": s3(spark, tables_dir)})
+
+
+def long_text_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.long_text_values({
+        "listings_s2": (s2(spark, tables_dir), ("property_name", "property_title", "location")),
+        "listings_s3": (s3(spark, tables_dir), ("name", "title", "location")),
+    })
+
+
+def ambiguous_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.ambiguous_locations(s2(spark, tables_dir))
+
+
+def candidate_block_sizes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.candidate_block_sizes(all_listings(spark, tables_dir))
+
+
+def dedup_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.dedup_stats(all_listings(spark, tables_dir))
+
+
+def listings_per_city_and_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.listings_per_city_and_source(all_listings(spark, tables_dir))
+
+
+def cross_source_duplicate_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.cross_source_pairs(all_listings(spark, tables_dir))
+
+
+def name_variant_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    names = s2(spark, tables_dir).select(F.col("property_name").alias("name")).unionByName(
+        s3(spark, tables_dir).select("name")
+    )
+    return P.name_variant_groups(names)
+
+
+def source_location_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    locations = s2(spark, tables_dir).select(F.lit("source_2").alias("source"), "location").unionByName(
+        s3(spark, tables_dir).select(F.lit("source_3").alias("source"), "location")
+    )
+    return P.source_location_overlap(locations)
+
+
+def approx_distinct_locations_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_distinct_locations_by_city(all_listings(spark, tables_dir))
+
+
+def approx_price_quantiles_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.approx_price_quantiles_by_city(all_listings(spark, tables_dir))
+
+
+def sample_listing_names(spark: SparkSession, tables_dir: str, n: int = C.SAMPLE_SIZE, seed: int = C.SAMPLE_SEED) -> DataFrame:
+    return C.sample_values(s2(spark, tables_dir), "property_name", n, seed)
+
+
+def table_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    flat2, flat3 = s2(spark, tables_dir), s3(spark, tables_dir)
+    named = {"listings_s2": flat2, "listings_s3": flat3}
+    named.update({f"source_2.{k}": v for k, v in N.normalise_snowflake(flat2).items()})
+    named.update({f"source_3.{k}": v for k, v in N.normalise_vertical(flat3).items()})
+    from listingmesh.operators.quality import union_all
+
+    return union_all([
+        df.agg(F.count(F.lit(1)).cast("bigint").alias("n_rows")).select(F.lit(name).alias("table_name"), "n_rows")
+        for name, df in named.items()
+    ])
+
+
+def columns_by_table(spark: SparkSession, tables_dir: str, schema: str = "public") -> DataFrame:
+    return P.columns_by_table(read_table(spark, tables_dir, "column_catalog"), schema)
+
+
+def catalog_missing_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.catalog_missing_columns(spark, read_table(spark, tables_dir, "column_catalog"))
+
+
+def invalid_search_forms(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return P.invalid_search_forms(read_table(spark, tables_dir, "search_forms"))
+
+
+# --- remote payloads ------------------------------------------------------------------------
+
+from listingmesh.plans import remote as R
+from listingmesh.session import fresh_output_dir
+from listingmesh.sources import payloads as PL
+from listingmesh.sources.records import read_json_records, write_json_records
+
+
+def payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "api_payloads")
+
+
+def ingest_remote_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.ingest_payloads(payloads(spark, tables_dir))
+
+
+def quarantined_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return PL.quarantine(payloads(spark, tables_dir))
+
+
+def remote_unknown_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.unknown_fields(payloads(spark, tables_dir))
+
+
+def repeated_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.repeated_payloads(payloads(spark, tables_dir))
+
+
+def payload_arrival_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return R.arrival_lag(payloads(spark, tables_dir))
+
+
+def integrate_remote_and_local(spark: SparkSession, tables_dir: str, dedup: bool = True) -> DataFrame:
+    return R.integrate(ingest_remote_payloads(spark, tables_dir), vertical_global_view(spark, tables_dir), dedup)
+
+
+def export_listings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
+    listings = all_listings(spark, tables_dir)
+    path = fresh_output_dir(spark, "listings_json")
+    write_json_records(listings, path)
+    return read_json_records(spark, path, listings.schema)
