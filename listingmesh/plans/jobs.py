@@ -324,3 +324,20 @@ def export_listings_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = fresh_output_dir(spark, "listings_json")
     write_json_records(listings, path)
     return read_json_records(spark, path, listings.schema)
+
+
+# --- fuzzy matching -------------------------------------------------------------------------
+
+from listingmesh.plans import linkage as LK
+
+
+def name_similarity_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LK.scored_name_pairs(all_listings(spark, tables_dir))
+
+
+def dedup_listings_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LK.dedup_fuzzy(all_listings(spark, tables_dir))
+
+
+def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return LK.duplicate_clusters(all_listings(spark, tables_dir))
