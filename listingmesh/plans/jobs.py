@@ -341,3 +341,16 @@ def dedup_listings_fuzzy(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LK.duplicate_clusters(all_listings(spark, tables_dir))
+
+
+# --- saved searches -------------------------------------------------------------------------
+
+from listingmesh.plans import saved_searches as SS
+
+
+def saved_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SS.saved_search_batch(flats(spark, tables_dir), read_table(spark, tables_dir, "search_forms"))
+
+
+def saved_searches_without_results(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return SS.searches_without_results(flats(spark, tables_dir), read_table(spark, tables_dir, "search_forms"))
