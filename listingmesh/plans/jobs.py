@@ -354,3 +354,70 @@ def saved_search_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def saved_searches_without_results(spark: SparkSession, tables_dir: str) -> DataFrame:
     return SS.searches_without_results(flats(spark, tables_dir), read_table(spark, tables_dir, "search_forms"))
+
+
+# --- CSV files ------------------------------------------------------------------------------
+
+from listingmesh.sources import csv as CSV
+
+# Headers of the landed source-3 file, with the names the library uses for them.
+S3_CSV_HEADERS = (
+    ("Name", "name"), ("Property Title", "title"), ("Price", "price"), ("Location", "location"),
+    ("Total_Area", "total_area"), ("Price_per_SQFT", "price_per_sqft"), ("Description", "description"),
+    ("Baths", "baths"), ("Balcony", "balcony"),
+)
+S3_TEXT_COLUMNS = ("name", "title", "price", "location", "description", "balcony")
+S3_TYPES = {"total_area": "decimal(20,4)", "price_per_sqft": "decimal(20,4)", "baths": "int"}
+
+
+def scan_landed_listings(spark: SparkSession, path: str) -> DataFrame:
+    """Read a landed flat source-3 CSV by header, as the project's reader does."""
+    raw = CSV.read_csv(spark, path)
+    positioned = CSV.with_file_position(raw)
+    named = positioned.select(
+        "row_pos", *[F.col(f"`{header}`").alias(name) for header, name in S3_CSV_HEADERS]
+    )
+    typed = named.withColumns({c: F.col(c).try_cast(t) for c, t in S3_TYPES.items()})
+    return CSV.null_missing_tokens(typed, list(S3_TEXT_COLUMNS)).select(
+        "row_pos", *[name for _, name in S3_CSV_HEADERS]
+    )
+
+
+def scan_listing_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land listings_s3 as a headed CSV (original headers, in row order), then read it back."""
+    path = fresh_output_dir(spark, "landed_s3_csv")
+    landed = s3(spark, tables_dir).orderBy("row_ord").select(
+        *[F.col(name).alias(header) for header, name in S3_CSV_HEADERS]
+    )
+    CSV.write_csv(landed, path)
+    return scan_landed_listings(spark, path)
+
+
+EXPORTED_FACT_COLUMNS = ("property_id", "property_name", "property_title", "price", "location", "description", "balcony")
+
+
+def export_normalised_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    tables = N.normalise_snowflake(s2(spark, tables_dir))
+    base = join_path(output_root(spark), "source_2", "csv")
+    CSV.write_csv_tables(tables, base)
+    schema = tables["properties"].schema
+    return CSV.read_csv(spark, join_path(base, "properties"), schema, keep_empty=True).select(*EXPORTED_FACT_COLUMNS)
+
+
+# --- partial availability -------------------------------------------------------------------
+
+from listingmesh.plans import availability as AV
+
+
+def source_loaders(spark: SparkSession, tables_dir: str) -> dict:
+    return {
+        L.SOURCE_2.name: lambda: snowflake_global_view(spark, tables_dir),
+        L.SOURCE_3.name: lambda: vertical_global_view(spark, tables_dir),
+    }
+
+
+def union_available_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rows, _status = AV.union_available(spark, source_loaders(spark, tables_dir))
+    if rows is None:
+        raise RuntimeError("no source could be read")
+    return rows
