@@ -421,3 +421,36 @@ def union_available_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
     if rows is None:
         raise RuntimeError("no source could be read")
     return rows
+
+
+# --- streams over landed payloads -----------------------------------------------------------
+
+from listingmesh.sources.tables import table_path
+from listingmesh.streaming import payload_stream as ST
+
+STREAM_INGEST_COLUMNS = (
+    "payload_id", "position", "fetched_at", "property_name", "price", "location", "city", "number_of_rooms",
+    "number_of_balconies",
+)
+
+
+def stream_ingest_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(tables_dir, "api_payloads")
+    rows_dir, _quarantine_dir = ST.ingest_stream(spark, path)
+    schema = R.ingest_payloads(payloads(spark, tables_dir)).schema
+    return ST.read_output(spark, rows_dir, schema).select(*STREAM_INGEST_COLUMNS)
+
+
+def stream_saved_search_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(tables_dir, "api_payloads")
+    forms = read_table(spark, tables_dir, "search_forms")
+    out = ST.alert_stream(spark, path, forms)
+    schema = ST.alerts_for(R.ingest_payloads(payloads(spark, tables_dir)), forms).schema
+    return ST.read_output(spark, out, schema)
+
+
+def stream_latest_remote_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    path = table_path(tables_dir, "api_payloads")
+    out = ST.latest_stream(spark, path)
+    schema = ST.latest_per_key(R.ingest_payloads(payloads(spark, tables_dir))).schema
+    return ST.current_state(ST.read_output(spark, out, schema))
