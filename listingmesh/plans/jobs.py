@@ -454,3 +454,11 @@ def stream_latest_remote_listings(spark: SparkSession, tables_dir: str) -> DataF
     out = ST.latest_stream(spark, path)
     schema = ST.latest_per_key(R.ingest_payloads(payloads(spark, tables_dir))).schema
     return ST.current_state(ST.read_output(spark, out, schema))
+
+
+def normalised_global_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All listings served from the normalised tables of both sources (source_key = property id)."""
+    return L.union_sources([
+        L.view_snowflake(N.normalise_snowflake(s2(spark, tables_dir))),
+        L.view_vertical(N.normalise_vertical(s3(spark, tables_dir))),
+    ])

@@ -11,7 +11,7 @@ from searches on that field.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -177,3 +177,42 @@ def source_rank(source: Column) -> Column:
 def record_id(source: Column, key: Column, *more: Column) -> Column:
     """Comparable record id: source rank, then source key (then any tie-breakers)."""
     return F.struct(source_rank(source).alias("rank"), key.alias("key"), *more)
+
+
+# --- the same sources served from their normalised tables ---------------------------------
+
+
+NORMALISED_SOURCE_2 = replace(
+    SOURCE_2,
+    key="property_id",
+    raw={**SOURCE_2.raw, "number_of_balconies": lambda: F.col("balcony"), "location": lambda: F.col("dim_location")},
+)
+NORMALISED_SOURCE_3 = replace(SOURCE_3, key="propertyid")
+
+
+def view_snowflake(tables: dict[str, DataFrame]) -> DataFrame:
+    """Source 2 in the shared schema from its normalised tables: the fact left-joined to its
+    dimensions (the city is two hops away, through the location)."""
+    locations = tables["locations"].select(
+        "location_id", F.col("location").alias("dim_location"), F.col("city_id").alias("loc_city_id")
+    )
+    cities = tables["cities"].select(F.col("city_id").alias("loc_city_id"), "city")
+    joined = (
+        tables["properties"].drop("city_id", "location")
+        .join(locations, "location_id", "left")
+        .join(cities, "loc_city_id", "left")
+        .join(tables["property_types"], "property_type_id", "left")
+        .join(tables["rooms"].select("room_config_id", "total_rooms"), "room_config_id", "left")
+    )
+    return to_global(joined, NORMALISED_SOURCE_2)
+
+
+def view_vertical(tables: dict[str, DataFrame]) -> DataFrame:
+    """Source 3 in the shared schema from its fragments (left joins; repeated children multiply)."""
+    joined = (
+        tables["properties"]
+        .join(tables["location"], "locationid", "left")
+        .join(tables["pricing"].drop("priceid"), "propertyid", "left")
+        .join(tables["features"].drop("featureid"), "propertyid", "left")
+    )
+    return to_global(joined, NORMALISED_SOURCE_3)
