@@ -128,3 +128,32 @@ def test_clusters_brute_force(spark, sf01):
         rid = (3 if r["source"] == "source_3" else 2, r["source_key"])
         top = (3 if r["cluster_source"] == "source_3" else 2, r["cluster_key"])
         assert (top, r["cluster_size"]) == want[rid]
+
+
+@pytest.mark.parametrize("prune", [False, True])
+def test_small_cells_find_every_pair(spark, sf001, prune):
+    """Many tiny cells per location (three names per bucket) must still give each pair once."""
+    from pyspark.sql import functions as F
+
+    from listingmesh.plans import linkage
+
+    groups = linkage.name_groups(linkage.keyed_listings(jobs.global_listings(spark, sf001))).filter(F.col("name_key") != "")
+    names = defaultdict(set)
+    for r in groups.select("location_key", "name_key").collect():
+        names[r["location_key"]].add(r["name_key"])
+    want = {}
+    for lk, ns in names.items():
+        ns = sorted(ns)
+        for i, a in enumerate(ns):
+            for b in ns[i + 1:]:
+                want[(lk, a, b)] = jaro_winkler(a, b)
+    got = linkage.scored_pairs(groups, prune=prune, cell_groups=3).collect()
+    keys = [(r["location_key"], r["name_a"], r["name_b"]) for r in got]
+    assert len(keys) == len(set(keys))
+    if prune:
+        assert {k for k, s in want.items() if round(s, 9) >= 0.85} <= set(keys) <= set(want)
+    else:
+        assert set(keys) == set(want)
+    for r, k in zip(got, keys):
+        assert abs(r["similarity"] - want[k]) < 1e-12
+        assert r["name_a"] < r["name_b"]
