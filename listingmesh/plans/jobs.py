@@ -343,6 +343,13 @@ def duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     return LK.duplicate_clusters(all_listings(spark, tables_dir))
 
 
+def learned_match_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field weights for duplicate matching fitted by EM over all same-location listing pairs."""
+    from listingmesh.plans.learned_matching import learned_match_weights
+
+    return learned_match_weights(all_listings(spark, tables_dir))
+
+
 # --- saved searches -------------------------------------------------------------------------
 
 from listingmesh.plans import saved_searches as SS
