@@ -7,7 +7,7 @@ log2(m / u) to a pair's match weight, disagreement log2((1 - m) / (1 - u)). m, u
 duplicates among candidate pairs are fitted by expectation-maximisation without any labels.
 
 Candidate pairs are all pairs of listings under the same location key (the blocking the fuzzy
-matcher uses). Fields are compared by exact agreement of their normalised values; a missing value
+matcher uses); a listing whose location is missing or a fill default belongs to no block. Fields are compared by exact agreement of their normalised values; a missing value
 (NULL, empty, or the source's fill default such as ``Unknown`` or a zero price) never agrees.
 
 No pair is ever built. EM needs only the number of candidate pairs with each agreement pattern,
