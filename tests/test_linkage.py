@@ -157,3 +157,27 @@ def test_small_cells_find_every_pair(spark, sf001, prune):
     for r, k in zip(got, keys):
         assert abs(r["similarity"] - want[k]) < 1e-12
         assert r["name_a"] < r["name_b"]
+
+
+def test_hot_location_is_split_into_bounded_cells(spark):
+    """600 made-up names under one location: k = 12 buckets give 78 cells, and every pair once."""
+    from pyspark.sql import functions as F
+
+    from listingmesh.plans import linkage
+
+    rows = [("hot road", f"tower {i:03d} {'ab'[i % 2]}", (2, i), 1) for i in range(600)]
+    rows += [("quiet lane", "only one", (3, 1), 1)]
+    groups = spark.createDataFrame(
+        rows, "location_key string, name_key string, __max_rid struct<rank:int,key:bigint>, __rows bigint"
+    )
+    cells = linkage._cells(groups, cell_groups=50)
+    hot = cells.filter(F.col("location_key") == "hot road")
+    per_cell = hot.groupBy("__lo", "__hi").count().collect()
+    assert len(per_cell) == 12 * 13 // 2
+    bucket_sizes = hot.filter(F.col("__lo") == F.col("__hi")).groupBy("__lo").count().collect()
+    assert max(r["count"] for r in per_cell) <= 2 * max(r["count"] for r in bucket_sizes)
+    pairs = linkage.scored_pairs(groups, prune=False, cell_groups=50)
+    got = pairs.groupBy("location_key").agg(
+        F.count(F.lit(1)).alias("n"), F.countDistinct("name_a", "name_b").alias("d")
+    ).collect()
+    assert [(r["location_key"], r["n"], r["d"]) for r in got] == [("hot road", 600 * 599 // 2, 600 * 599 // 2)]
