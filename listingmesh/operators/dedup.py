@@ -9,8 +9,11 @@ the unique record id, so its shuffle is balanced even when one key holds a third
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from listingmesh.functions.text import match_key
 
@@ -33,13 +36,44 @@ def matchable(name_key: Column, location_key: Column) -> Column:
     )
 
 
+# Decimal digits and offset that make each integer type a non-negative number (0 is kept for NULL).
+_INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 20}
+_INTEGER_OFFSET = {"tinyint": 2**7 + 1, "smallint": 2**15 + 1, "int": 2**31 + 1, "bigint": 2**63 + 1}
+
+
+def _order_key(df: DataFrame, col: str) -> Column | None:
+    """One decimal(38,0) that orders like a struct of integer fields, or None when none fits.
+
+    Fields are shifted to non-negative numbers (NULL lowest, as in struct ordering) and laid side
+    by side in decimal digits, so the encoding is injective and keeps the lexicographic order. A
+    max over it is a hash aggregation, where a max over a struct is sort-based.
+    """
+    dt = df.schema[col].dataType
+    if not isinstance(dt, StructType):
+        return None
+    types = [f.dataType.simpleString() for f in dt.fields]
+    if not types or any(t not in _INTEGER_DIGITS for t in types) or sum(_INTEGER_DIGITS[t] for t in types) > 38:
+        return None
+    code = F.lit(0).cast("decimal(38,0)")
+    for f, t in zip(dt.fields, types):
+        value = F.col(f"{col}.{f.name}").cast("decimal(38,0)") + F.lit(Decimal(_INTEGER_OFFSET[t]))
+        shifted = F.coalesce(value, F.lit(Decimal(0))).cast("decimal(38,0)")
+        code = (code * F.lit(Decimal(10) ** _INTEGER_DIGITS[t]) + shifted).cast("decimal(38,0)")
+    return code
+
+
 def keep_latest_per_key(df: DataFrame, keys: list[str], rid: Column, keep: str = "last") -> DataFrame:
     """Keep only the row with the highest (``keep='last'``) or lowest record id of each key.
 
     Rows whose key is not matchable must be filtered out by the caller. ``rid`` must be unique.
+    A record id made of integer fields is compared through an order-preserving decimal code, so
+    the winners come from a hash aggregation.
     """
     agg = F.max if keep == "last" else F.min
     with_rid = df.withColumn(_RID, rid)
+    code = _order_key(with_rid, _RID)
+    if code is not None:
+        with_rid = with_rid.withColumn(_RID, code)
     winners = with_rid.groupBy(*keys).agg(agg(_RID).alias(_RID))
     return with_rid.join(winners, [*keys, _RID], "left_semi").drop(_RID)
 
