@@ -5,12 +5,8 @@ hash in two bytes: its number of leading zeros and the ten bits after the leadin
 five such registers propose candidates, an estimate corrected for chance collisions of the
 compressed registers discards most of the wrong ones, and the rest are compared exactly.
 
-Documents with equal shingle sets are one node from the start, so copies cost nothing further.
-Members of a band are never paired with each other at large. In each round a band's lead, or a
-few of its members, are compared with those members that aren't yet in the same component. They
-then leave the band, and a band whose members have all come together is finished. So a large
-group of near copies costs about one comparison a member, and no link between different
-components is missed.
+Documents with equal shingle sets are one node from the start, so copies cost nothing further, and
+a large group of near copies is joined without comparing all of its pairs (see ``grouping``).
 """
 
 from __future__ import annotations
@@ -24,6 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from listingmesh.llm.grouping import similar_pairs
 from listingmesh.llm.text import WordCodes, shingle_set
 from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
@@ -158,6 +155,15 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
 
 
+def one_of_each_group(docs: DataFrame) -> DataFrame:
+    """``docs`` with only the kept document of each group of near duplicates; all columns are kept.
+
+    Rows that share a doc_id stay together: all of them if one of them is kept.
+    """
+    gone = stage_table(near_duplicates(docs).groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id"), "duplicates")
+    return docs.join(F.broadcast(gone) if gone.count() <= BROADCAST_ROWS else gone, "doc_id", "left_anti").select(*docs.columns)
+
+
 def _links(sets: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of nodes that are similar enough: enough of them to connect every component."""
     count = REGISTERS // BAND
@@ -166,7 +172,7 @@ def _links(sets: DataFrame, texts: DataFrame) -> DataFrame:
         lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * (2 * BAND) + 1, F.lit(2 * BAND))),
     )).alias("band"))
     shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stage_table(bands.join(stage_table(shared, "bands"), "band").withColumn("component", F.col("node")), "bands")
+    members = stage_table(bands.join(stage_table(shared, "bands"), "band"), "bands")
     involved = stage_table(members.select("node").distinct().join(sets, "node"), "candidates")
     ids = involved.select(F.col("first_id").alias("doc_id")).distinct()
     few = involved.count() <= BROADCAST_ROWS
@@ -176,35 +182,7 @@ def _links(sets: DataFrame, texts: DataFrame) -> DataFrame:
         .join(involved.select("node", "fingerprint"), "fingerprint").select("node", "shingles"),
         "shingles",
     )
-    links, compared = None, 4
-    while True:
-        open_bands = stage_table(
-            members.groupBy("band").agg(
-                F.count("*").alias("n"), F.min("node").alias("lead"), F.min("component").alias("low"), F.max("component").alias("high")
-            ).where("low < high").select("band", "n", "lead"),
-            "open_bands",
-        )
-        # From the second round on, about `compared` members of each band are chosen by a hash, the same ones in many bands.
-        chance = F.lit(0.0) if links is None else F.lit(float(compared)) / F.col("n")
-        chosen = (F.col("node") == F.col("lead")) | (F.col("n") <= compared) | (
-            F.pmod(F.xxhash64("node", F.lit(compared)), F.lit(1 << 30)) < chance * (1 << 30)
-        )
-        members = stage_table(members.join(open_bands, "band").select("band", "node", "component", chosen.alias("chosen")), "bands")
-        one = members.where("chosen").select("band", F.col("node").alias("x"), F.col("component").alias("cx"))
-        pairs = stage_table(
-            one.join(members, "band").where("x <> node and cx <> component")
-            .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b")).distinct(),
-            "pairs",
-        )
-        if pairs.isEmpty():
-            return links if links is not None else pairs
-        found = _confirmed(pairs, involved, shingles)
-        links = stage_table(found if links is None else links.unionByName(found), "links")
-        now = connected_components(links, "a", "b")
-        members = members.where("not chosen").select("band", "node").join(now, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component")
-        )
-        compared *= 8
+    return similar_pairs(members, lambda pairs: _confirmed(pairs, involved, shingles))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFrame:

@@ -4,17 +4,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingmesh.llm.decontamination import benchmark_passages
+from listingmesh.llm.embedding_duplicates import near_duplicate_vectors
+from listingmesh.llm.labelled import fold
+from listingmesh.llm.line_quality import line_quality
 from listingmesh.llm.near_duplicates import near_duplicates
+from listingmesh.llm.repeated_lines import without_repeated_lines
 from listingmesh.llm.source_mixing import mix_sources
 from listingmesh.llm.token_files import read_tokens, write_tokens
+from listingmesh.llm.toxicity import toxicity
+from listingmesh.llm.url_templates import judge_urls
+from listingmesh.llm.warc import captures, read_warc, write_warc
 from listingmesh.session import fresh_output_dir, join_path
 
 TOKENIZER = "byte_bpe_50k.json"
 END_ID = 2
+URL_RULES = (
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+)
+POSITIVE_SCORE = 0.3
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -54,3 +69,56 @@ def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The documents, repeated so that small sources gain weight against large ones, in random order."""
     return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def toxicity_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The labels that toxicity is learned from: one fold of four is held out."""
+    return _table(spark, tables_dir, "labels").where(fold("doc_id", 4) != 2)
+
+
+def _judged(scores: DataFrame, held_out: Column, *more: str) -> DataFrame:
+    return scores.select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= POSITIVE_SCORE).cast("int").alias("predicted"), *more
+    )
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic each document is, and which of its sentences are."""
+    scores = toxicity(_table(spark, tables_dir, "documents"), toxicity_labels(spark, tables_dir))
+    return _judged(scores, fold("doc_id", 4) == 2, "toxic_sentences")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good each document is, and which of its lines aren't. One fold of five is held out from learning."""
+    labels = _table(spark, tables_dir, "labels").where(fold("doc_id", 5) != 0)
+    return _judged(line_quality(_table(spark, tables_dir, "documents"), labels), fold("doc_id", 5) == 0, "bad_lines")
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed, by rule or by what its path's template has in common with ruled ones."""
+    return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The documents without lines that repeat an earlier line of the corpus."""
+    return without_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's number of near duplicates and its group."""
+    return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the archives of all pages hold for each page."""
+    path = fresh_output_dir(spark, "warc")
+    write_warc(_table(spark, tables_dir, "pages"), path)
+    found = captures(read_warc(spark, path))
+
+    def field(name: str) -> Column:
+        return F.regexp_extract(F.col("metadata.fields").cast("string"), rf"(?m)^{name}: (-?\d+)\r?$", 1).try_cast("bigint")
+
+    return found.select(
+        field("page_id").alias("page_id"), "response.payload_bytes", "response.payload_digest", F.col("type").alias("record_type"),
+        field("revisit_of").alias("refers_to"),
+    )
