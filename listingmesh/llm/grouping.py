@@ -1,55 +1,108 @@
-"""Finding the components of a similarity graph from groups of candidates, without comparing all pairs."""
+"""Finding the components of a similarity graph from bands of candidates, without emitting all pairs."""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
 
-SMALL_GROUP = 4
+SMALL_GROUP = 24
+CELL_NODES = 384
+"""Nodes of a large group that one task compares with as many others at once."""
 
+Compare = Callable[[pd.DataFrame, pd.DataFrame], tuple[np.ndarray, np.ndarray]]
 
-def similar_pairs(members: DataFrame, confirm: Callable[[DataFrame], DataFrame]) -> DataFrame:
+
+def similar_pairs(
+    members: DataFrame,
+    confirm: Callable[[DataFrame], DataFrame],
+    details: DataFrame,
+    compare: Compare,
+    possible: Callable[[str, str], Column] | None = None,
+) -> DataFrame:
     """Enough similar pairs (a, b) to connect every component of the similarity graph.
 
-    ``members`` (band, node) puts nodes that may be similar into a common band; ``confirm`` takes
-    pairs (a, b) of nodes and returns the similar ones. In each round the lead of a band, or all
-    members of a small one, are compared with the members that aren't in the same component yet,
-    and then leave the band. From the second round on a few more members are chosen, eight times
-    as many each round. A band ends when its members have come together or all were compared. So
-    every pair that could join two components is compared, while a large group of similar nodes
-    costs little more than one comparison a member.
+    ``members`` (band, node and more) puts nodes that may be similar into a common band. First the
+    lowest node of each band, its lead, is compared with the others, which joins most of a group
+    of similar nodes at the cost of one comparison a member. Bands with the same lead then form
+    one group, and only its members that aren't in the same component yet are compared with each
+    other: as pairs in small groups, and in large ones cell by cell inside tasks, which return
+    nothing but the similar pairs. So no pair that could join two components is missed.
+
+    ``confirm`` takes pairs (a, b) and returns the similar ones. ``details`` (node and more) is
+    what ``compare`` gets about the nodes of a cell's two sides; it returns row numbers of similar
+    pairs, and may leave out those with equal ``component``. ``possible`` is a condition on the
+    columns of two members, named by their prefixes, that similar nodes meet in at least one band.
     """
-    members = members.select("band", "node", F.col("node").alias("component"))
-    links, compared = None, SMALL_GROUP
-    while True:
-        bands = stage_table(
-            members.groupBy("band").agg(
-                F.count("*").alias("n"), F.min("node").alias("lead"), F.min("component").alias("low"), F.max("component").alias("high")
-            ).where("low < high").select("band", "n", "lead"),
-            "open_bands",
-        )
-        # The hash picks the same nodes in all bands, so that their pairs repeat and are compared once.
-        chance = F.lit(0.0) if links is None else F.lit(float(compared)) / F.col("n")
-        drawn = F.pmod(F.xxhash64("node", F.lit(compared)), F.lit(1 << 30)) < chance * (1 << 30)
-        chosen = (F.col("node") == F.col("lead")) | (F.col("n") <= compared) | drawn
-        members = stage_table(members.join(bands, "band").select("band", "node", "component", chosen.alias("chosen")), "bands")
-        leads = members.where("chosen").select("band", F.col("node").alias("lead"), F.col("component").alias("its_component"))
-        pairs = stage_table(
-            leads.join(members, "band").where("lead <> node and its_component <> component")
-            .select(F.least("lead", "node").alias("a"), F.greatest("lead", "node").alias("b")).distinct(),
-            "pairs",
-        )
-        if pairs.isEmpty():
-            return pairs if links is None else links
-        found = confirm(pairs)
-        links = stage_table(found if links is None else links.unionByName(found), "links")
-        components = connected_components(links, "a", "b")
-        members = members.where("not chosen").select("band", "node").join(components, "node", "left").select(
-            "band", "node", F.coalesce("component", "node").alias("component")
-        )
-        compared *= 8
+    possible = possible or (lambda a, b: F.lit(True))
+    extra = [c for c in members.columns if c not in ("band", "node")]
+    leads = stage_table(members.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "bands")
+    members = stage_table(members.join(leads, "band"), "bands")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("band", "lead", *[F.col(c).alias(f"{name}_{c}") for c in ("node", *extra)])
+
+    with_lead = side(members, "b").join(side(members.where("node = lead"), "a").drop("lead"), "band").where("a_node < b_node").where(possible("a", "b"))
+    links = stage_table(confirm(stage_table(with_lead.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), "pairs")), "links")
+    components = connected_components(links, "a", "b")
+
+    group = stage_table(
+        members.where("node <> lead").select("lead", "node").distinct().join(components, "node", "left")
+        .select("lead", "node", F.coalesce("component", "node").alias("component")),
+        "groups",
+    )
+    open_groups = stage_table(
+        group.groupBy("lead").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+        .where("low < high").select("lead", "n"),
+        "groups",
+    )
+    small = members.where("node <> lead").join(open_groups.where(F.col("n") <= SMALL_GROUP).select("lead"), "lead").join(components, "node", "left")
+    small = stage_table(small.withColumn("component", F.coalesce("component", "node")), "groups")
+    extra.append("component")
+    pairs = side(small, "a").join(side(small, "b").drop("lead"), "band").where("a_node < b_node and a_component <> b_component").where(possible("a", "b"))
+    links = links.unionByName(confirm(stage_table(pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), "pairs")))
+    large = open_groups.where(F.col("n") > SMALL_GROUP)
+    if not large.isEmpty():
+        links = links.unionByName(_by_cells(group.join(large, "lead"), details, compare))
+    return stage_table(links, "links")
+
+
+def _by_cells(group: DataFrame, details: DataFrame, compare: Compare) -> DataFrame:
+    """Similar pairs within groups (lead, node, component, n), each cut into blocks that meet pairwise in cells."""
+    blocks = F.ceil(F.col("n") / CELL_NODES).cast("int")
+    placed = group.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "lead", "node", "component", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    )
+
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        low, high = (cell[cell["block"] == cell[c].iat[0]].reset_index(drop=True) for c in ("low", "high"))
+        i, j = compare(low, high)
+        a, b = low["node"].to_numpy()[i], high["node"].to_numpy()[j]
+        found = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        return found[found["a"] < found["b"]]
+
+    return cells.join(details, "node").groupBy("lead", "low", "high").applyInPandas(run, "a bigint, b bigint").distinct()
+
+
+def common_members(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
+    """How many values each set of ``a`` shares with each of ``b``; sets are arrays without repeats."""
+    values, column, count = np.unique(np.concatenate([*a, *b]), return_inverse=True, return_counts=True)
+    rows = np.repeat(np.arange(len(a) + len(b)), [len(s) for s in (*a, *b)])
+    keep = count[column] > 1
+    used, column = np.unique(column[keep], return_inverse=True)
+    rows, total = rows[keep], np.zeros((len(a), len(b)))
+    order = np.argsort(column, kind="stable")
+    rows, column = rows[order], column[order]
+    for start in range(0, len(used), 8192):
+        part = slice(*np.searchsorted(column, [start, start + 8192]))
+        table = np.zeros((len(a) + len(b), 8192), np.float32)
+        table[rows[part], column[part] - start] = 1
+        total += table[: len(a)] @ table[len(a) :].T
+    return total

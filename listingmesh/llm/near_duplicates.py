@@ -15,12 +15,13 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from listingmesh.llm.grouping import similar_pairs
+from listingmesh.llm.grouping import common_members, similar_pairs
 from listingmesh.llm.text import WordCodes, shingle_set
 from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
@@ -31,6 +32,8 @@ MANTISSA_BITS = 10
 SIMILARITY_PERCENT = 75
 BROADCAST_ROWS = 1_000_000
 """Ids of at most this many documents (8 bytes each) are broadcast; more are joined by a shuffle."""
+LIKELY = SIMILARITY_PERCENT / 100 - 6 * (SIMILARITY_PERCENT / 100 * (1 - SIMILARITY_PERCENT / 100) / REGISTERS) ** 0.5
+"""Estimates from here on, six standard errors below the threshold, are confirmed on whole sets."""
 
 _HASH_BITS = 56
 _MULTIPLIERS = np.random.default_rng(7).integers(0, 2**63, REGISTERS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -110,14 +113,12 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep pairs whose estimate lies within six standard errors of the threshold, or above."""
-    wanted = SIMILARITY_PERCENT / 100
-    floor = wanted - 6 * (wanted * (1 - wanted) / REGISTERS) ** 0.5
+    """Pairs whose estimate doesn't rule out a link."""
     for batch in batches:
         if batch.num_rows:
             a, b = (np.stack([np.frombuffer(x.as_py(), "<u2") for x in batch.column(c)]) for c in ("registers_a", "registers_b"))
             estimate = estimated_jaccard(a, b, *(batch.column(c).to_numpy() for c in ("size_a", "size_b")))
-            yield batch.select(["a", "b"]).filter(pa.array(estimate >= floor))
+            yield batch.select(["a", "b"]).filter(pa.array(estimate >= LIKELY))
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -171,8 +172,8 @@ def _links(sets: DataFrame, texts: DataFrame) -> DataFrame:
         F.sequence(F.lit(0), F.lit(count - 1)),
         lambda i: F.xxhash64(i, F.substring(F.col("registers"), i * (2 * BAND) + 1, F.lit(2 * BAND))),
     )).alias("band"))
-    shared = bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = stage_table(bands.join(stage_table(shared, "bands"), "band"), "bands")
+    shared = stage_table(bands.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "bands")
+    members = stage_table(bands.join(shared, "band"), "bands")
     involved = stage_table(members.select("node").distinct().join(sets, "node"), "candidates")
     ids = involved.select(F.col("first_id").alias("doc_id")).distinct()
     few = involved.count() <= BROADCAST_ROWS
@@ -182,7 +183,29 @@ def _links(sets: DataFrame, texts: DataFrame) -> DataFrame:
         .join(involved.select("node", "fingerprint"), "fingerprint").select("node", "shingles"),
         "shingles",
     )
-    return similar_pairs(members, lambda pairs: _confirmed(pairs, involved, shingles))
+    details = shingles.join(involved.select("node", "registers"), "node")
+    return similar_pairs(members, lambda pairs: _confirmed(pairs, involved, shingles), details, _compare)
+
+
+def _compare(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of two blocks from different components: first by sketch, then by whole sets."""
+    sets_a, sets_b = list(a["shingles"]), list(b["shingles"])
+    size_a, size_b = (np.array([len(s) for s in sets]) for sets in (sets_a, sets_b))
+    registers_a, registers_b = (np.stack([np.frombuffer(r, "<u2") for r in side["registers"]]) for side in (a, b))
+    apart = a["component"].to_numpy()[:, None] != b["component"].to_numpy()[None, :]
+    likely = np.zeros(apart.shape, bool)
+    for k in range(len(a)):
+        others = np.flatnonzero(apart[k])
+        if len(others):
+            estimate = estimated_jaccard(registers_a[k : k + 1], registers_b[others], np.repeat(size_a[k], len(others)), size_b[others])
+            likely[k, others] = estimate >= LIKELY
+    rows, columns = np.flatnonzero(likely.any(axis=1)), np.flatnonzero(likely.any(axis=0))
+    if not len(rows):
+        return rows, columns
+    common = common_members([sets_a[k] for k in rows], [sets_b[k] for k in columns])
+    union = size_a[rows][:, None] + size_b[columns][None, :] - common
+    i, j = np.nonzero((100 * common >= SIMILARITY_PERCENT * union) & likely[np.ix_(rows, columns)])
+    return rows[i], columns[j]
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFrame:

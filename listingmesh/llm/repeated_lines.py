@@ -20,10 +20,10 @@ import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingmesh.llm.grouping import similar_pairs
+from listingmesh.llm.grouping import common_members, similar_pairs
 from listingmesh.llm.text import WordCodes
 from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
@@ -120,20 +120,32 @@ def _lines(rarity: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return run
 
 
+def _may_be_similar(a: str, b: str) -> Column:
+    """Length filter and positional filter for two lines that share a word of their prefixes.
+
+    At most the words before it and those after it can be common too.
+    """
+    t = SIMILARITY
+    size_a, size_b, at_a, at_b = (F.col(f"{side}_{c}") for c in ("size", "position") for side in (a, b))
+    common = F.least(at_a, at_b) + 1 + F.least(size_a - at_a, size_b - at_b) - 1
+    return (
+        (t.denominator * size_a >= t.numerator * size_b) & (t.denominator * size_b >= t.numerator * size_a)
+        & ((t.numerator + t.denominator) * common >= t.numerator * (size_a + size_b))
+    )
+
+
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of line sets that reach the threshold: length filter, positional filter, then all words."""
+    """Pairs (a, b) of lines that reach the threshold: first by all of their prefixes, then by all words."""
     def side(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("prefix").alias(f"prefix_{name}"))
 
     t = SIMILARITY
-    both = pairs.join(side("a"), "a").join(side("b"), "b").where(
-        (t.denominator * F.col("size_a") >= t.numerator * F.col("size_b")) & (t.denominator * F.col("size_b") >= t.numerator * F.col("size_a"))
+    both = pairs.join(side("a"), "a").join(side("b"), "b")
+    # A common word lies in both prefixes, or beyond the prefix that ends with the rarer word.
+    common = F.size(F.array_intersect("prefix_a", "prefix_b")) + F.greatest(
+        F.col("size_a") - F.size("prefix_a"), F.col("size_b") - F.size("prefix_b")
     )
-    needed = F.ceil(t.numerator * (F.col("size_a") + F.col("size_b")) / (t.numerator + t.denominator))
-    # A word of one prefix that the other set lacks is lost for the overlap. One that lies beyond the other's prefix may still be there.
-    shared = F.size(F.array_intersect("prefix_a", "prefix_b"))
-    rest = F.greatest(F.col("size_a") - F.size("prefix_a"), F.col("size_b") - F.size("prefix_b"))
-    likely = stage_table(both.where(shared + rest >= needed).select("a", "b"), "pairs")
+    likely = stage_table(both.where((t.numerator + t.denominator) * common >= t.numerator * (F.col("size_a") + F.col("size_b"))).select("a", "b"), "pairs")
     nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     few = nodes.count() <= BROADCAST_ROWS
     words = F.array_distinct(F.filter(F.split(F.translate(F.col("text").cast("string"), _UPPER, _UPPER.lower()), r"[ \t\r\x0B\f]+"), lambda w: w != ""))
@@ -145,6 +157,16 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return full.where(t.denominator * common >= t.numerator * (F.size("set_a") + F.size("set_b") - common)).select("a", "b")
 
 
+def _compare(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Similar pairs of two blocks of lines from different components."""
+    codes = WordCodes()
+    sets_a, sets_b = ([np.unique(codes.of(text.lower().split())) for text in side["text"]] for side in (a, b))
+    common = common_members(sets_a, sets_b)
+    union = np.array([len(s) for s in sets_a])[:, None] + np.array([len(s) for s in sets_b])[None, :] - common
+    apart = a["component"].to_numpy()[:, None] != b["component"].to_numpy()[None, :]
+    return np.nonzero(apart & (SIMILARITY.denominator * common >= SIMILARITY.numerator * union))
+
+
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -166,9 +188,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .withColumn("node", F.monotonically_increasing_id()),
         "line_sets",
     )
-    words = sets.select("node", F.explode("prefix").alias("band"))
-    shared = stage_table(words.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band"), "bands")
-    links = similar_pairs(stage_table(words.join(shared, "band"), "bands"), lambda pairs: _similar(pairs, sets))
+    words = sets.select("node", "size", F.posexplode("prefix").alias("position", "band"))
+    links = similar_pairs(words, lambda pairs: _similar(pairs, sets), sets.select("node", "text"), _compare, _may_be_similar)
     groups = connected_components(links, "a", "b").join(sets.select("node", "words", F.col("first").alias("own")), "node")
     lowest = groups.groupBy("component").agg(F.min("own").alias("earliest"))
     moved = stage_table(groups.join(lowest, "component").select("words", "earliest"), "line_sets")
