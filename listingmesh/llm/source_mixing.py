@@ -49,10 +49,10 @@ def repetition_rates(docs: DataFrame, weights: Mapping[str | None, float] | None
         for name, value in weights.items():
             weight = F.when(F.col("source").eqNullSafe(F.lit(name)), F.lit(float(value))).otherwise(weight)
     weighed = sources.withColumn("weight", F.when(F.col("chars") > 0, weight).otherwise(0.0))
-    total = weighed.agg(F.sum("chars").alias("all_chars"), F.sum("weight").alias("all_weight"))
-    share = F.coalesce(F.try_divide("weight", "all_weight"), F.lit(0.0))
-    rate = F.when(F.col("chars") > 0, F.lit(float(size)) * F.col("all_chars") * share / F.col("chars")).otherwise(1.0)
-    return weighed.join(F.broadcast(total)).select("source", "chars", share.alias("share"), rate.alias("rate"))
+    total = weighed.agg(F.sum("chars").alias("chars"), F.sum("weight").alias("weight")).first()
+    share = F.col("weight") / F.lit(float(total["weight"] or 1))
+    rate = F.when(F.col("chars") > 0, F.lit(float(size) * (total["chars"] or 0)) * F.try_divide(share, "chars")).otherwise(1.0)
+    return weighed.select("source", "chars", share.alias("share"), rate.alias("rate"))
 
 
 def mix_sources(
