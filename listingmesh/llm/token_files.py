@@ -28,8 +28,15 @@ BLOCK_IDS = 65_536
 CHUNK_IDS = 1_000_000
 _KEEP = 500_000
 _PLANES = [f"byte_{k}" for k in range(4)]
-_UNSAFE_TO_CUT = re.compile(r"\s\s|[\W_][.,]|\0")
-"""White space in a row, or a stop or comma that isn't preceded by a letter or digit."""
+_ODD_SPACE = re.compile(r"[^\S \n]|\0")
+_SPACE_PAIRS = ("  ", " \n", "\n ", "\n\n")
+
+
+def _byte_letters() -> dict[int, str]:
+    """The letter that stands for each byte in a byte-level vocabulary: itself if it is printable, else one from 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in printable]
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(rest)}
 
 
 class Encoder(dict):
@@ -37,28 +44,34 @@ class Encoder(dict):
 
     Byte-level encoding first splits a text before each space that precedes a word, around a
     single line break, and between a word and the stop or comma after it. So those pieces can be
-    encoded on their own, and repeated words only once. A text where a cut could fall elsewhere is
-    encoded as a whole.
+    encoded on their own, and repeated words only once. A text with other white space is encoded
+    as a whole.
     """
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
+        self.model, self.letters = self.tokenizer.model, _byte_letters()
 
     def __missing__(self, piece: str) -> bytes:
-        ids = self[piece] = self.whole(piece)
+        if piece.removeprefix(" ").isalpha():  # not split any further, so the model can be asked directly
+            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.letters))
+            ids = np.array([t.id for t in tokens], "<u4").tobytes()
+        elif piece[-1:] in (".", ",") and piece[-2:-1].isalnum():
+            ids = self[piece[:-1]] + self[piece[-1]]
+        else:
+            ids = self.whole(piece)
+        self[piece] = ids
         return ids
 
     def whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def ids(self, text: str) -> bytes:
-        if _UNSAFE_TO_CUT.search(text):
+        if any(pair in text for pair in _SPACE_PAIRS) or _ODD_SPACE.search(text):
             return self.whole(text)
         if len(self) > _KEEP:
             self.clear()
-        for mark in " .,\n":
-            text = text.replace(mark, "\0" + mark)
-        return b"".join(map(self.__getitem__, text.replace("\n", "\n\0").split("\0")))
+        return b"".join(map(self.__getitem__, text.replace(" ", "\0 ").replace("\n", "\0\n\0").split("\0")))
 
 
 @lru_cache(maxsize=1)
