@@ -24,7 +24,8 @@ BROADCAST_DIGESTS = 100_000
 
 _BREAK = "\r\n"
 _END = "\r\n\r\n"
-_NEXT = _END + "WARC/1."
+_NEXT = "WARC/1."
+"""Where archives are cut into records. No part of it repeats its beginning, so a reader can't miss it."""
 
 
 def _record(headers: dict[str, Column | str], block: Column) -> Column:
@@ -110,16 +111,17 @@ def _parsed(head: bytes, block: bytes) -> tuple:
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records of archives that were cut at every ``_NEXT``; one inside a payload is put back."""
-    head, block, length = b"", b"", -1
+    archive, head, block, length = None, b"", b"", -1
     for batch in batches:
         found = []
-        for value in batch.column("value"):
-            piece = value.as_py()
-            if len(block) < length and not piece.startswith(b"WARC/1."):
+        for value, path in zip(batch.column("value"), batch.column("archive")):
+            piece, path = value.as_py(), path.as_py()
+            if path == archive and len(block) < length:
                 block += _NEXT.encode() + piece
             else:
                 head, _, block = piece.partition(b"\r\n\r\n")
-                length = int(_headers(head).get("content-length", "-1"))
+                declared = _headers(head).get("content-length", "")
+                archive, length = path, int(declared) if declared.isdigit() else -1
             if 0 <= length <= len(block):
                 found.append(_parsed(head, block[:length]))
                 length = -1
@@ -135,7 +137,7 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
     archive, or without a length, is left out.
     """
     text = spark.read.option("lineSep", _NEXT).text(path)
-    return text.select(F.col("value").cast("binary").alias("value")).mapInArrow(_records, _SCHEMA)
+    return text.select(F.col("value").cast("binary").alias("value"), F.col("_metadata.file_path").alias("archive")).mapInArrow(_records, _SCHEMA)
 
 
 def captures(records: DataFrame) -> DataFrame:
