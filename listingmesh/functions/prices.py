@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 PRICE_UNITS = (("Cr", 10_000_000), ("L", 100_000), ("k", 1_000))
 # Characters stripped from both ends of the number before a unit.
 UNIT_STRIP_CHARS = "₹ "
-PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)$"
+PLAIN_DECIMAL = r"^([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 PRICE_TYPE = "decimal(24,4)"
 
 
@@ -52,8 +52,10 @@ def price_is_readable(number_text: Column) -> Column:
 def parse_price(text: Column) -> Column:
     """Price text to decimal(24,4); NULL when the text is NULL or cannot be read."""
     number_text = price_number_text(text)
-    value = number_text.try_cast("decimal(30,8)") * price_multiplier(text).cast("decimal(10,0)")
-    return F.when(price_is_readable(number_text), value.try_cast(PRICE_TYPE))
+    # Twelve decimals keep a multiplied fraction exact; very long whole parts leave room for fewer.
+    fine = number_text.try_cast("decimal(29,12)") * price_multiplier(text).cast("decimal(8,0)")
+    coarse = number_text.try_cast("decimal(30,8)") * price_multiplier(text).cast("decimal(8,0)")
+    return F.when(price_is_readable(number_text), F.coalesce(fine.try_cast(PRICE_TYPE), coarse.try_cast(PRICE_TYPE)))
 
 
 def price_invalid(text: Column) -> Column:

@@ -114,7 +114,7 @@ def candidate_block_sizes(listings: DataFrame) -> DataFrame:
     )
     return blocks.filter("n_rows >= 2").select(
         NAME_KEY, LOCATION_KEY, F.col("n_rows").cast("bigint"), F.col("n_source_2").cast("bigint"),
-        F.col("n_source_3").cast("bigint"), (F.col("n_rows") * (F.col("n_rows") - 1) / 2).cast("bigint").alias("n_pairs"),
+        F.col("n_source_3").cast("bigint"), F.expr("n_rows * (n_rows - 1) div 2").alias("n_pairs"),
     )
 
 
@@ -123,7 +123,7 @@ def dedup_stats(listings: DataFrame) -> DataFrame:
     keyed = add_match_keys(listings)
     blocks = keyed.groupBy(NAME_KEY, LOCATION_KEY).agg(F.count(F.lit(1)).alias("n"))
     ok = matchable(F.col(NAME_KEY), F.col(LOCATION_KEY))
-    pairs = F.col("n") * (F.col("n") - 1) / 2
+    pairs = F.expr("n * (n - 1) div 2").cast("decimal(20,0)")
     summary = blocks.agg(
         F.sum("n").alias("rows_in"),
         F.sum(pairs).alias("candidate_pairs"),

@@ -12,7 +12,6 @@ Only a local session (``local[...]`` master) may fall back to a fresh temporary
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -103,8 +102,15 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, pattern: str) -> list[str]:
+    """Names of the files and folders that match a path pattern."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(hpath)
+    return [status.getPath().getName() for status in found or []]
+
+
 def write_text_file(spark: SparkSession, path: str, text: str) -> None:
-    """Atomically publish a small text file (write to a temporary name, then rename)."""
+    """Publish a new small text file in one step: write it under another name, then rename it."""
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     target = jvm.org.apache.hadoop.fs.Path(path)
@@ -115,9 +121,7 @@ def write_text_file(spark: SparkSession, path: str, text: str) -> None:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    if not fs.rename(tmp, target):
+    if fs.exists(target) or not fs.rename(tmp, target):
         raise OSError(f"could not publish {path}")
 
 
@@ -139,10 +143,3 @@ def read_text_file(spark: SparkSession, path: str) -> str | None:
         return "\n".join(lines)
     finally:
         stream.close()
-
-
-def env_flag(name: str, default: bool = False) -> bool:
-    value = os.environ.get(name)
-    if value is None:
-        return default
-    return value.strip().lower() in {"1", "true", "yes", "on"}

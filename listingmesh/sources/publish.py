@@ -1,7 +1,8 @@
 """Writing a set of tables as one unit: validate first, write a new version, publish it last.
 
-Each run writes every table below ``<target>/v-<id>/<table>`` and only then atomically replaces
-``<target>/_CURRENT`` with the version id. Readers resolve the pointer, so they see either the old
+Each run writes every table below ``<target>/v-<id>/<table>`` and only then adds a numbered pointer
+``<target>/_CURRENT-<number>`` with the version id, by one rename that replaces and deletes nothing.
+Readers resolve the pointer with the highest number, so they see either the old
 set or the new one, never a mix; a run stopped half-way leaves the previous version current and
 a rerun simply writes a fresh version. Earlier versions are left in place for the caller's
 retention policy.
@@ -13,13 +14,19 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from listingmesh.session import join_path, read_text_file, write_text_file
+from listingmesh.session import join_path, list_names, read_text_file, write_text_file
 
-POINTER = "_CURRENT"
+POINTER = "_CURRENT-"
+
+
+def _latest_pointer(spark: SparkSession, target: str) -> int:
+    """The highest number of a published pointer, 0 if there is none."""
+    names = list_names(spark, join_path(target, f"{POINTER}*"))
+    return max((int(n.removeprefix(POINTER)) for n in names if n.removeprefix(POINTER).isdigit()), default=0)
 
 
 def current_version(spark: SparkSession, target: str) -> str | None:
-    text = read_text_file(spark, join_path(target, POINTER))
+    text = read_text_file(spark, join_path(target, f"{POINTER}{_latest_pointer(spark, target)}"))
     return text.strip() if text else None
 
 
@@ -45,7 +52,7 @@ def publish_tables(
         for key, value in (options or {}).items():
             writer = writer.option(key, value)
         writer.save(join_path(target, version, name))
-    write_text_file(spark, join_path(target, POINTER), version)
+    write_text_file(spark, join_path(target, f"{POINTER}{_latest_pointer(spark, target) + 1}"), version)
     return version
 
 
