@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.fm_index import FmIndex
+from listingmesh.llm.text import in_small_batches
 
 PHRASE_WORDS = 10
 SHARD_WORDS = 1_000_000
@@ -123,7 +124,7 @@ def _with_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = int(size // BLOCK_BYTES) + 1
-    docs = docs.withColumns({
+    docs = in_small_batches(docs).withColumns({
         "__text": F.col("text").cast("binary"),
         _SPANS: F.array().cast("array<struct<start: int, end: int>>"),
         _ITEMS: F.array().cast("array<string>"),

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.labelled import labelled_sample
-from listingmesh.llm.text import WordCodes
+from listingmesh.llm.text import WordCodes, in_small_batches
 
 TRAINING_ROWS = 4_000
 """Labelled documents that the model is fitted on, at most."""
@@ -165,6 +165,6 @@ def line_quality(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
     """
     model = fit_lines(*labelled_sample(docs, labels, "quality", rows))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+    return in_small_batches(docs).select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         _score(model), f"doc_id {id_type}, score double, bad_lines array<int>"
     )

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.grouping import common_members, similar_pairs
-from listingmesh.llm.text import WordCodes, shingle_set
+from listingmesh.llm.text import WordCodes, in_small_batches, shingle_set
 from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
 
@@ -130,7 +130,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     nothing. Rows that share a doc_id are judged by their own texts. A row without a doc_id is
     linked with nothing and kept. Other columns are ignored; an empty table gives an empty result.
     """
-    named = docs.select("doc_id", F.col("text").cast("binary").alias("text"))
+    named = in_small_batches(docs).select("doc_id", F.col("text").cast("binary").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = stage_table(
         named.mapInArrow(_sketches, f"doc_id {id_type}, n_shingles bigint, fingerprint binary, registers binary"), "sketches"

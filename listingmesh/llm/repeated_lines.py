@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.grouping import common_members, similar_pairs
-from listingmesh.llm.text import WordCodes
+from listingmesh.llm.text import WordCodes, in_small_batches
 from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
 
@@ -176,7 +176,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     ``row`` tells documents with the same doc_id apart. Lines are taken in the order of these
     columns. A line goes if it is similar to an earlier one, directly or through other lines.
     """
-    texts = docs.select("doc_id", "row", F.col("text").cast("binary").alias("text"))
+    texts = in_small_batches(docs).select("doc_id", "row", F.col("text").cast("binary").alias("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(texts.select("text")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = stage_table(

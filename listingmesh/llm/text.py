@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import numpy as np
 import xxhash
+from pyspark.sql import DataFrame
 
 SHINGLE_WORDS = 5
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _MIX = np.uint64(0xBF58476D1CE4E5B9)
-_KEEP = 400_000
+_KEEP = 200_000
 
 
 class WordCodes(dict):
@@ -50,3 +51,13 @@ def shingle_set(text: bytes | None, codes: WordCodes, width: int = SHINGLE_WORDS
     for k in range(length):
         hashes = hashes * _ODD + words[k : k + runs]
     return np.unique(spread_bits(hashes))
+
+
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """``docs``, after telling its session to hand rows to Python a few megabytes at a time.
+
+    Documents are long rows: the usual ten thousand of them would fill a worker's memory.
+    """
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    return docs

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from listingmesh.llm.text import in_small_batches
 from listingmesh.session import join_path, read_text_file
 
 BLOCK_IDS = 65_536
@@ -136,7 +137,7 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str, end_id: int) -
         raise FileNotFoundError(tokenizer_file)
     id_type = docs.schema["doc_id"].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = docs.select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
+    ordered = in_small_batches(docs).select("doc_id", "text").repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", F.xxhash64("text"))
     schema = f"part int, chunk bigint, start bigint, doc_ids array<{id_type}>, sizes array<bigint>, " + ", ".join(
         f"{plane} array<binary>" for plane in _PLANES
     )

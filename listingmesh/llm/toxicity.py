@@ -18,8 +18,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.labelled import labelled_sample
+from listingmesh.llm.text import in_small_batches
 
-TRAINING_ROWS = 8_000
+TRAINING_ROWS = 6_000
 """Labelled documents that the model is fitted on, at most."""
 MAX_FEATURES = 5_000
 THRESHOLD = 0.3
@@ -28,7 +29,7 @@ _END = b"\1"
 _WORDS = bytes(
     1 if chr(b) in ".!?\n" else b + 32 if 65 <= b <= 90 else b if b >= 128 or 48 <= b <= 57 or 97 <= b <= 122 else 32 for b in range(256)
 )
-_KEEP = 400_000
+_KEEP = 200_000
 
 
 def _tokens(text: bytes) -> list[bytes]:
@@ -58,22 +59,24 @@ class WordWeights(dict):
 def fit_toxicity(texts: list[bytes], labels: list[int], steps: int = 400) -> tuple[dict[bytes, float], float]:
     """Feature weights and the log-odds of a sentence without any, from labelled whole texts."""
     y = np.array(labels, float)
-    docs = [_tokens(t) for t in texts]
     toxic, clean = Counter(), Counter()
-    for tokens, label in zip(docs, labels):
-        (toxic if label else clean).update({f for w in set(tokens) if w != _END for f in _features(w)})
+    for text in (t for t, label in zip(texts, labels) if label):
+        toxic.update({f for w in set(_tokens(text)) if w != _END for f in _features(w)})
+    toxic = Counter({f: n for f, n in toxic.items() if n >= 3})
+    for text in (t for t, label in zip(texts, labels) if not label):
+        clean.update({f for w in set(_tokens(text)) for f in _features(w) if f in toxic})
     share = (y.sum() + 1) / (len(y) + 2)
 
     def excess(feature: bytes) -> float:
         expected = share * (toxic[feature] + clean[feature])
         return (toxic[feature] - expected) / expected**0.5
 
-    chosen = sorted((f for f, n in toxic.items() if n >= 3 and excess(f) > 3), key=lambda f: (-excess(f), f))[:MAX_FEATURES]
+    chosen = sorted((f for f in toxic if excess(f) > 3), key=lambda f: (-excess(f), f))[:MAX_FEATURES]
     column = {f: k for k, f in enumerate(chosen)}
     sentence, owner, rows, columns = -1, [], [], []
-    for number, tokens in enumerate(docs):
+    for number, text in enumerate(texts):
         fresh = True
-        for word in tokens:
+        for word in _tokens(text):
             if word == _END:
                 fresh = True
                 continue
@@ -152,7 +155,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> D
     """
     weights, bias = fit_toxicity(*labelled_sample(docs, labels, "toxic", rows))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
+    return in_small_batches(docs).select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(
         _score(weights, bias),
         f"doc_id {id_type}, score double, toxic_sentences array<struct<sentence: int, text: string, probability: double>>",
     )
@@ -168,4 +171,4 @@ def without_toxic(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
             texts = ((t.as_py() or "").encode("utf-8", "surrogatepass") for t in batch.column("text"))
             yield batch.filter(pa.array([document_score(judge_sentences(t, words, bias)[1]) < THRESHOLD for t in texts], pa.bool_()))
 
-    return docs.mapInArrow(keep, docs.schema)
+    return in_small_batches(docs).mapInArrow(keep, docs.schema)
