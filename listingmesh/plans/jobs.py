@@ -69,7 +69,7 @@ from pyspark.sql import functions as F
 from listingmesh.plans import checks as C
 from listingmesh.plans import loading as LD
 from listingmesh.plans import normalise as N
-from listingmesh.session import join_path, output_root
+from listingmesh.session import fresh_output_dir, join_path, output_root
 from listingmesh.sources.publish import read_published
 
 
@@ -424,10 +424,11 @@ def source_loaders(spark: SparkSession, tables_dir: str) -> dict:
 
 
 def union_available_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
-    rows, _status = AV.union_available(spark, source_loaders(spark, tables_dir))
+    """The listings of every source that can be read, with the status of each source beside them."""
+    rows, status = AV.union_available(spark, source_loaders(spark, tables_dir), fresh_output_dir(spark, "available_sources"))
     if rows is None:
         raise RuntimeError("no source could be read")
-    return rows
+    return AV.with_status(rows, status)
 
 
 # --- streams over landed payloads -----------------------------------------------------------
@@ -458,14 +459,38 @@ def stream_saved_search_alerts(spark: SparkSession, tables_dir: str) -> DataFram
 
 def stream_latest_remote_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
     path = table_path(tables_dir, "api_payloads")
-    out = ST.latest_stream(spark, path)
-    schema = ST.latest_per_key(R.ingest_payloads(payloads(spark, tables_dir))).schema
-    return ST.current_state(ST.read_output(spark, out, schema))
+    return ST.read_latest(spark, ST.latest_stream(spark, path))
 
 
 def normalised_global_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All listings served from the normalised tables of both sources (source_key = property id)."""
+    """All listings served from the normalised tables of both sources."""
+    flat2, flat3 = s2(spark, tables_dir), s3(spark, tables_dir)
     return L.union_sources([
-        L.view_snowflake(N.normalise_snowflake(s2(spark, tables_dir))),
-        L.view_vertical(N.normalise_vertical(s3(spark, tables_dir))),
+        N.with_source_positions(L.view_snowflake(N.normalise_snowflake(flat2)), flat2),
+        N.with_source_positions(L.view_vertical(N.normalise_vertical(flat3)), flat3),
     ])
+
+
+# --- what several records say together ------------------------------------------------------
+
+from listingmesh.plans import enrichment as EN
+
+
+def fused_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One complete row per listing, merged from all its records."""
+    return EN.fused_listings(flats(spark, tables_dir))
+
+
+def infer_listing_cities(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cities for the listings that have none, so that city searches can find them."""
+    return EN.inferred_cities(flats(spark, tables_dir))
+
+
+def locality_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each listing's price per unit of area against its locality's, which shows bargains and misread prices."""
+    return EN.locality_prices(flats(spark, tables_dir))
+
+
+def remote_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each remote listing had which price."""
+    return EN.price_history(R.ingest_payloads(payloads(spark, tables_dir)))

@@ -148,12 +148,17 @@ SOURCE_3 = SourceSpec(
 DEFAULT_SOURCES = (SOURCE_2, SOURCE_3)
 
 
-def to_global(df: DataFrame, spec: SourceSpec) -> DataFrame:
-    """Map a source's flat rows to the global schema plus ``source_key``."""
+def to_global(df: DataFrame, spec: SourceSpec, *more: Column) -> DataFrame:
+    """Map a source's flat rows to the global schema plus ``source_key`` (and ``more`` of the flat columns)."""
     cols = [spec.view_column(name) for name in GLOBAL_NAMES[:-1]]
     cols.append(F.lit(spec.name).alias("source"))
     cols.append(F.col(spec.key).cast("bigint").alias("source_key"))
-    return df.select(*cols)
+    return df.select(*cols, *more)
+
+
+def without_defaults(df: DataFrame, spec: SourceSpec) -> DataFrame:
+    """Like ``to_global``, but what the source doesn't say stays NULL."""
+    return to_global(df, replace(spec, defaults={}))
 
 
 def union_sources(frames: list[DataFrame]) -> DataFrame:

@@ -2,16 +2,20 @@
 
 Nothing is written when a check or audit fails. Loads are full refreshes: each publishes a new
 version of every table and swaps the current-version pointer last (see ``sources.publish``).
+A load sets listings with over-long text aside in a table of their own, with the reason.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listingmesh.operators.quality import ConstraintViolationError, audit_tables, union_all
 from listingmesh.plans import checks as C
 from listingmesh.plans import normalise as N
+from listingmesh.session import join_path
 from listingmesh.sources.publish import publish_tables
 
 
@@ -74,32 +78,51 @@ def write_vertical(spark: SparkSession, flat: DataFrame, target: str) -> dict[st
     return tables
 
 
-def _loaded_counts(tables: dict[str, DataFrame], order: tuple[str, ...]) -> DataFrame:
-    return union_all(
-        [tables[name].agg(F.count(F.lit(1)).cast("bigint").alias("rows_loaded")).select(
-            F.lit(name).alias("table_name"), "rows_loaded") for name in order]
-    )
+REJECTED = "rejected_listings"
 
 
-def load_snowflake(spark: SparkSession, flat: DataFrame, target: str) -> DataFrame:
-    """Full refresh of the five typed source-2 tables after the constraint audit."""
-    tables = _persist_all(N.normalise_snowflake(flat))
+def split_rejected(flat: DataFrame, limited: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Listings that can be loaded, and those with too long a text, unchanged but for a ``reason``."""
+    too_long = F.concat_ws(", ", *[F.when(F.char_length(c) > N.MAX_TEXT_LENGTH, F.lit(c)) for c in limited])
+    reason = F.concat(F.lit(f"over {N.MAX_TEXT_LENGTH} characters: "), too_long)
+    return flat.where(too_long == ""), flat.where(too_long != "").withColumn("reason", reason)
+
+
+def _load(
+    spark: SparkSession,
+    flat: DataFrame,
+    target: str,
+    limited: tuple[str, ...],
+    normalise: Callable[[DataFrame], dict[str, DataFrame]],
+    audit: Callable[[dict[str, DataFrame]], DataFrame],
+    typed: Callable[[dict[str, DataFrame]], dict[str, DataFrame]],
+    order: tuple[str, ...],
+) -> DataFrame:
+    """Audit, then publish all tables and the rejected listings together; returns the rows written per table."""
+    accepted, rejected = split_rejected(flat, limited)
+    tables = _persist_all(normalise(accepted))
     try:
-        _raise_on_violations(audit_snowflake(tables), "source_2")
-        typed = N.typed_snowflake(tables)
-        publish_tables(spark, typed, target, order=N.SNOWFLAKE_TABLES)
-        return spark.createDataFrame(_loaded_counts(typed, N.SNOWFLAKE_TABLES).collect(), "table_name string, rows_loaded bigint")
+        _raise_on_violations(audit(tables), target)
+        names = (*order, REJECTED)
+        version = publish_tables(spark, typed(tables) | {REJECTED: rejected}, target, order=names)
     finally:
         _unpersist_all(tables)
+    return union_all([
+        spark.read.parquet(join_path(target, version, name)).agg(F.count(F.lit(1)).alias("rows_loaded"))
+        .select(F.lit(name).alias("table_name"), "rows_loaded")
+        for name in names
+    ])
+
+
+def load_snowflake(spark: SparkSession, flat: DataFrame, target: str) -> DataFrame:
+    """Full refresh of the five typed source-2 tables after the constraint audit."""
+    return _load(
+        spark, flat, target, N.SNOWFLAKE_LIMITED_INPUT, N.normalise_snowflake, audit_snowflake, N.typed_snowflake, N.SNOWFLAKE_TABLES
+    )
 
 
 def load_vertical(spark: SparkSession, flat: DataFrame, target: str) -> DataFrame:
     """Full refresh of the four typed source-3 tables after the constraint audit."""
-    tables = _persist_all(N.normalise_vertical(flat))
-    try:
-        _raise_on_violations(audit_vertical(tables), "source_3")
-        typed = N.typed_vertical(tables)
-        publish_tables(spark, typed, target, order=N.VERTICAL_TABLES)
-        return spark.createDataFrame(_loaded_counts(typed, N.VERTICAL_TABLES).collect(), "table_name string, rows_loaded bigint")
-    finally:
-        _unpersist_all(tables)
+    return _load(
+        spark, flat, target, N.VERTICAL_LIMITED_INPUT, N.normalise_vertical, audit_vertical, N.typed_vertical, N.VERTICAL_TABLES
+    )

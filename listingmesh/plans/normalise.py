@@ -76,6 +76,10 @@ VERTICAL_LIMITED_TEXT = {
 
 MAX_TEXT_LENGTH = 255
 
+# The columns of the flat listings that feed length-limited text.
+SNOWFLAKE_LIMITED_INPUT = ("property_name", "property_title", "location", "city", "property_type")
+VERTICAL_LIMITED_INPUT = ("name", "title", "location")
+
 
 def snowflake_base(flat: DataFrame) -> DataFrame:
     """The flat source-2 rows with ``property_id`` and typed bhk / balcony columns."""
@@ -162,6 +166,12 @@ def normalise_vertical(flat: DataFrame) -> dict[str, DataFrame]:
     return {"location": location, "properties": properties, "features": features, "pricing": pricing}
 
 
+def with_source_positions(view: DataFrame, flat: DataFrame) -> DataFrame:
+    """``view`` with the generated row ids in its source_key replaced by the row positions of ``flat``."""
+    positions = assign_row_ids(flat.select(ORDER_COL), ORDER_COL, "source_key")
+    return view.join(positions, "source_key").withColumn("source_key", F.col(ORDER_COL).cast("bigint")).select(*view.columns)
+
+
 def rejoin_vertical(tables: dict[str, DataFrame]) -> DataFrame:
     """The three-way rejoin of the fragments on propertyid, with the location text."""
     return (

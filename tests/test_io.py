@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from listingmesh.operators.ids import assign_row_ids
 from listingmesh.plans import jobs
 from listingmesh.plans import normalise as N
-from listingmesh.plans.availability import union_available
+from listingmesh.plans.availability import union_available, with_status
 from listingmesh.session import fresh_output_dir
 from listingmesh.sources import csv as CSV
 
@@ -52,7 +52,7 @@ def test_export_listings_json_round_trip(spark, odd_dir):
 def test_union_available_skips_a_failing_source(spark, sf001, tmp_path):
     loaders = jobs.source_loaders(spark, sf001)
     loaders["source_3"] = lambda: jobs.vertical_global_view(spark, str(tmp_path / "missing"))
-    rows, status = union_available(spark, loaders)
+    rows, status = union_available(spark, loaders, fresh_output_dir(spark, "available"))
     states = {r["source"]: r["status"] for r in status.collect()}
     assert states == {"source_2": "ok", "source_3": "failed"}
     assert rows.count() == jobs.s2(spark, sf001).count()
@@ -72,7 +72,23 @@ def test_federated_search_fails_when_a_source_is_missing(spark, sf001, tmp_path)
 
 
 def test_union_available_matches_global_listings(spark, sf001):
-    _same(jobs.union_available_sources(spark, sf001), jobs.global_listings(spark, sf001))
+    want = jobs.global_listings(spark, sf001)
+    got = jobs.union_available_sources(spark, sf001)
+    _same(got.select(*want.columns), want)
+    assert [tuple(r) for r in got.select("status", "error").distinct().collect()] == [("ok", None)]
+
+
+def test_a_source_without_rows_still_shows_its_status(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2)], "source string, source_key int")
+
+    def missing():
+        raise OSError("unreachable")
+
+    loaders = {"a": lambda: rows, "empty": lambda: rows.limit(0), "gone": missing}
+    got = with_status(*union_available(spark, loaders, fresh_output_dir(spark, "available")))
+    assert sorted(map(tuple, got.collect()), key=str) == [
+        ("a", 1, "ok", None), ("a", 2, "ok", None), ("empty", None, "ok", None), ("gone", None, "failed", "OSError: unreachable")
+    ]
 
 
 def test_odd_folder_exists():
