@@ -26,9 +26,7 @@ def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -
         .distinct(),
         "components",
     )
-    before = None
-    while (now := _fingerprint(pairs)) != before:
-        before = now
+    while not _are_stars(pairs):
         pairs = _small_star(_large_star(pairs))
     return pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component")).unionByName(
         pairs.select(F.col("lo").alias("node"), F.col("lo").alias("component")).distinct()
@@ -57,6 +55,9 @@ def _small_star(pairs: DataFrame) -> DataFrame:
     return stage_table(stars.distinct(), "components")
 
 
-def _fingerprint(pairs: DataFrame) -> tuple:
-    """Equal for equal sets of edges: their number and a sum of their hashes."""
-    return tuple(pairs.agg(F.count("*"), F.sum(F.xxhash64("hi", "lo").cast("decimal(38,0)"))).first())
+def _are_stars(pairs: DataFrame) -> bool:
+    """Whether every node hangs on one lower node at most, and on none if others hang on it."""
+    higher = pairs.select(F.col("hi").alias("node"), F.lit(1).alias("hangs"), F.lit(0).alias("holds"))
+    lower = pairs.select(F.col("lo").alias("node"), F.lit(0).alias("hangs"), F.lit(1).alias("holds"))
+    nodes = higher.unionByName(lower).groupBy("node").agg(F.sum("hangs").alias("hangs"), F.max("holds").alias("holds"))
+    return nodes.agg(F.count_if(F.col("hangs") + F.col("holds") > 1)).first()[0] == 0
