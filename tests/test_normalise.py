@@ -108,8 +108,9 @@ def test_audit_reports_each_violation_kind(spark):
     assert len([g for g in got if g[2] == "duplicate_key"]) == 2
 
 
-def test_load_writes_nothing_when_audit_fails(spark, sf01):
+def test_load_writes_nothing_when_audit_fails(spark, sf01, monkeypatch):
     target = fresh_output_dir(spark, "load-test")
+    monkeypatch.setattr(LD, "split_rejected", lambda flat, limited: (flat, flat.limit(0)))
     with pytest.raises(ConstraintViolationError):
         LD.load_snowflake(spark, jobs.s2(spark, sf01), target)
     from listingmesh.session import path_exists
@@ -127,3 +128,17 @@ def test_load_publishes_all_tables(spark, sf001):
     loaded = read_published(spark, target, "properties")
     assert loaded.columns == list(N.LOADED_FACT_COLUMNS)
     assert dict(loaded.dtypes)["balcony"] == "boolean"
+
+
+@pytest.mark.parametrize("source, load, limited", [("s2", LD.load_snowflake, N.SNOWFLAKE_LIMITED_INPUT), ("s3", LD.load_vertical, N.VERTICAL_LIMITED_INPUT)])
+def test_load_sets_long_texts_aside(spark, sf01, source, load, limited):
+    from listingmesh.sources.publish import read_published
+
+    flat, target = getattr(jobs, source)(spark, sf01), fresh_output_dir(spark, "load-test")
+    counts = {r["table_name"]: r["rows_loaded"] for r in load(spark, flat, target).collect()}
+    long_rows = {r["row_ord"]: r for r in flat.collect() if any(r[c] is not None and len(r[c]) > 255 for c in limited)}
+    assert counts["rejected_listings"] == len(long_rows) > 0
+    assert counts["properties"] + counts["rejected_listings"] == flat.count()
+    for r in read_published(spark, target, "rejected_listings").collect():
+        assert tuple(r)[:-1] == tuple(long_rows[r["row_ord"]])
+        assert r["reason"].startswith("over 255 characters: ")

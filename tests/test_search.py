@@ -44,19 +44,7 @@ def test_search_text_is_literal(spark, sf01):
 
 
 def test_views_over_normalised_tables_equal_flat_views(spark, odd_dir):
-    from pyspark.sql import functions as F
-
-    from listingmesh.operators.ids import assign_row_ids
-
     served = jobs.normalised_global_listings(spark, odd_dir)
     flat = jobs.global_listings(spark, odd_dir)
-    ids = {
-        "source_2": assign_row_ids(jobs.s2(spark, odd_dir).select("row_ord"), "row_ord", "pid"),
-        "source_3": assign_row_ids(jobs.s3(spark, odd_dir).select("row_ord"), "row_ord", "pid"),
-    }
-    for source, mapping in ids.items():
-        want = flat.filter(F.col("source") == source).join(mapping, F.col("source_key") == F.col("row_ord")).drop(
-            "source_key", "row_ord").withColumnRenamed("pid", "source_key").select(*flat.columns)
-        got = served.filter(F.col("source") == source)
-        assert got.count() == want.count()
-        assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+    assert served.count() == flat.count()
+    assert served.exceptAll(flat).isEmpty() and flat.exceptAll(served).isEmpty()
