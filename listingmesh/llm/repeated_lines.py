@@ -1,10 +1,14 @@
 """Removing lines that repeat an earlier one, exactly or nearly, by an exact set-similarity join.
 
 A line is the set of its lower-cased words. Words are ordered by rarity, rarest first. Two sets
-whose Jaccard similarity reaches the threshold must share a word among their first few (the prefix
+whose Jaccard similarity reaches the threshold must share words among their first few (the prefix
 filter), so only lines that do are candidates. Their sizes must be close (the length filter), and
-enough of their prefixes must agree, given what can still follow (the positional filter). Those
-that pass are compared word by word.
+enough words must be left to share after those (the positional filter). Those that pass are
+compared word by word.
+
+Lines of ordinary length must share two words of a prefix that is one word longer, which few lines
+do by chance. Long lines have too many pairs of words for that and must share one. A word that
+occurs once in all texts is shared with nothing and proposes nothing.
 
 Rarity comes from counts of all words, kept by hash in a table of fixed size. Words that share a
 place in it are merely ordered less well: the filters are right for any order that all lines share.
@@ -24,7 +28,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.grouping import common_members, similar_pairs
-from listingmesh.llm.text import WordCodes, in_small_batches
+from listingmesh.llm.text import WordCodes, in_small_batches, joined_texts, spread_bits, word_hashes, word_spans
 from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
 
@@ -32,47 +36,44 @@ SIMILARITY = Fraction(9, 10)
 BROADCAST_ROWS = 1_000_000
 """At most this many node ids (8 bytes each) are broadcast; more are joined by a shuffle."""
 
+PAIRED_SIZE = 64
+"""Lines of up to this many different words are found by pairs of words."""
+
 _PLACES = 1 << 22
 _SLICES = 64
-_CHUNK_BYTES = 4_000_000
-
-
-def _chunks(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, list[bytes]]]:
-    """Row numbers and texts of a batch, a few megabytes at a time."""
-    rows, texts, size = [], [], 0
-    for row, value in enumerate(batch.column("text")):
-        rows.append(row)
-        texts.append(value.as_py() or b"")
-        size += len(texts[-1])
-        if size >= _CHUNK_BYTES:
-            yield np.array(rows), texts
-            rows, texts, size = [], [], 0
-    if rows:
-        yield np.array(rows), texts
+_ONCE = 1
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    codes, counts = WordCodes(), np.zeros(_PLACES, np.int64)
+    counts = np.zeros(_PLACES, np.int64)
     for batch in batches:
-        for _, texts in _chunks(batch):
-            words = codes.of(b"\n".join(texts).lower().split())
-            codes.trim()
-            counts += np.bincount((words % _PLACES).astype(np.int64), minlength=_PLACES)
+        if batch.num_rows:
+            data, bounds = joined_texts(batch.column("text"))
+            counts += np.bincount(_place(word_hashes(data, *word_spans(data, bounds))), minlength=_PLACES)
     if counts.any():
-        slices = np.split(np.minimum(counts, 65_535).astype("<u2"), _SLICES)
+        slices = np.split(np.minimum(counts, 2**32 - 1).astype("<u4"), _SLICES)
         yield pa.RecordBatch.from_arrays([pa.array(range(_SLICES), pa.int32()), pa.array([s.tobytes() for s in slices], pa.binary())], ["slice", "counts"])
 
 
+def _place(codes: np.ndarray) -> np.ndarray:
+    return (codes & np.uint64(_PLACES - 1)).astype(np.int64)
+
+
+def _rank(counts: np.ndarray) -> np.ndarray:
+    """Counts in two bytes and in the same order: exact below 2**15, by their logarithm from there on."""
+    return np.where(counts < 2**15, counts, 2**15 + 1024 * (np.log2(np.maximum(counts, 1)) - 15)).astype("<u2")
+
+
 def _add_counts(slices: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     totals: dict[int, np.ndarray] = {}
     for frame in slices:
         for number, counts in zip(frame["slice"], frame["counts"]):
-            totals[number] = totals.get(number, 0) + np.frombuffer(counts, "<u2").astype(np.int64)
-    yield pd.DataFrame({"slice": list(totals), "counts": [np.minimum(t, 65_535).astype("<u2").tobytes() for t in totals.values()]})
+            totals[number] = totals.get(number, 0) + np.frombuffer(counts, "<u4").astype(np.int64)
+    yield pd.DataFrame({"slice": list(totals), "counts": [_rank(t).tobytes() for t in totals.values()]})
 
 
 def word_rarity(texts: DataFrame) -> np.ndarray:
-    """How often words occur in all of ``texts``, up to 65,535, by their hash modulo the table's size.
+    """A rank of words by how often they occur in all of ``texts``, by their hash modulo the table's size.
 
     Every task counts into a table of its own, and the tables are added slice by slice.
     """
@@ -83,39 +84,68 @@ def word_rarity(texts: DataFrame) -> np.ndarray:
     return counts.ravel()
 
 
+def _bands(line: np.ndarray, code: np.ndarray, rank: np.ndarray, position: np.ndarray, size: np.ndarray) -> tuple[np.ndarray, ...]:
+    """What similar lines have in common: (line, band, position) from each line's words, rarest first.
+
+    A band stands for a word or for two words; its position is that of the last one. ``size`` is
+    that of the word's line.
+    """
+    t = SIMILARITY
+    spare = size - -(-t.numerator * size // t.denominator)  # words that the line can have for itself
+    other = (rank > _ONCE) & (t.denominator * size >= t.numerator * (size + 1))  # smaller sets are similar to equal ones only
+    single = other & (position <= spare) & (t.denominator * size > t.numerator * PAIRED_SIZE)
+    found = [(line[single], code[single], position[single])]
+    paired = other & (position <= spare + 1) & (size <= PAIRED_SIZE)
+    line, code, position = line[paired], code[paired], position[paired]
+    for step in range(1, int(position.max(initial=0)) + 1):
+        k = np.flatnonzero(line[step:] == line[:-step])
+        found.append((line[k], spread_bits(code[k] * np.uint64(3) + code[k + step]), position[k + step]))
+    line, band, position = (np.concatenate(x) for x in zip(*found))
+    order = np.argsort(line, kind="stable")
+    return line[order], band[order], position[order]
+
+
 def _lines(rarity: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Every line that has words: its place, text, set of words as a hash, and prefix of the rarest."""
+    """Every line that has words: its place, text, set of words as a hash, and bands."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes = WordCodes()
         for batch in batches:
-            for rows, texts in _chunks(batch):
-                lines = [t.split(b"\n") for t in texts]
-                owner = np.repeat(rows, [len(x) for x in lines])
-                number = np.concatenate([np.arange(len(x)) for x in lines])
-                lines = [line for x in lines for line in x]
-                words = [line.lower().split() for line in lines]
-                at = np.repeat(np.arange(len(lines)), [len(w) for w in words])
-                code = codes.of([w for ws in words for w in ws])
-                codes.trim()
-                order = np.lexsort((code, rarity.value[(code % _PLACES).astype(np.int64)], at))
-                at, code = at[order], code[order]
-                fresh = np.ones(len(at), bool)
-                fresh[1:] = (at[1:] != at[:-1]) | (code[1:] != code[:-1])
-                at, code = at[fresh], code[fresh]
-                full, start, size = np.unique(at, return_index=True, return_counts=True)
-                prefix = size - -(-SIMILARITY.numerator * size // SIMILARITY.denominator) + 1
-                ends = np.cumsum(np.append(0, prefix))
-                first = np.repeat(start - ends[:-1], prefix) + np.arange(ends[-1])
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column("doc_id").take(pa.array(owner[full])), batch.column("row").take(pa.array(owner[full])),
-                        pa.array(number[full], pa.int32()), pa.array([lines[k] for k in full], pa.binary()),
-                        pa.array([xxhash.xxh3_128_digest(code[a : a + n]) for a, n in zip(start.tolist(), size.tolist())], pa.binary()),
-                        pa.array(size, pa.int32()), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(code[first].view(np.int64))),
-                    ],
-                    ["doc_id", "row", "line", "text", "words", "size", "prefix"],
-                )
+            if not batch.num_rows:
+                continue
+            data, bounds = joined_texts(batch.column("text"))
+            starts, ends = word_spans(data, bounds)
+            if not len(starts):
+                continue
+            code = word_hashes(data, starts, ends)
+            breaks = np.flatnonzero(data == ord("\n"))
+            owner, number = np.searchsorted(bounds[1:], starts, "right"), np.searchsorted(breaks, starts)
+            line, rank = owner + number, rarity.value[_place(code)]
+            order = np.lexsort((code, (line << 16) | rank))  # lines stay in place, so owner and number stay right for them
+            line, code, rank = line[order], code[order], rank[order]
+            fresh = np.append(True, (line[1:] != line[:-1]) | (code[1:] != code[:-1]))
+            line, code, rank, owner, number = (x[fresh] for x in (line, code, rank, owner, number))
+            start = np.flatnonzero(np.append(True, line[1:] != line[:-1]))
+            size = np.diff(np.append(start, len(line)))
+            nth = np.repeat(np.arange(len(start)), size)
+            with_band, band, position = _bands(nth, code, rank, np.arange(len(line)) - start[nth], size[nth])
+            owner, number = owner[start], number[start]
+            limits = np.append(np.append(-1, breaks), len(data))
+            begin, end = np.maximum(limits[number] + 1, bounds[owner]).tolist(), np.minimum(limits[number + 1], bounds[owner + 1]).tolist()
+            place = pa.array(owner)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    batch.column("doc_id").take(place), batch.column("row").take(place),
+                    pa.array(number - np.searchsorted(breaks, bounds[owner]), pa.int32()),
+                    pa.array([data[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()),
+                    pa.array([xxhash.xxh3_128_digest(code[a : a + n]) for a, n in zip(start.tolist(), size.tolist())], pa.binary()),
+                    pa.array(size, pa.int32()),
+                    pa.ListArray.from_arrays(
+                        pa.array(np.searchsorted(with_band, np.arange(len(start) + 1)), pa.int32()),
+                        pa.StructArray.from_arrays([pa.array(band.view(np.int64)), pa.array(position, pa.int32())], ["band", "position"]),
+                    ),
+                ],
+                ["doc_id", "row", "line", "text", "words", "size", "bands"],
+            )
 
     return run
 
@@ -135,22 +165,13 @@ def _may_be_similar(a: str, b: str) -> Column:
 
 
 def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines that reach the threshold: first by all of their prefixes, then by all words."""
-    def side(name: str) -> DataFrame:
-        return sets.select(F.col("node").alias(name), F.col("size").alias(f"size_{name}"), F.col("prefix").alias(f"prefix_{name}"))
-
+    """Pairs (a, b) of lines that reach the threshold by all of their words."""
     t = SIMILARITY
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    # A common word lies in both prefixes, or beyond the prefix that ends with the rarer word.
-    common = F.size(F.array_intersect("prefix_a", "prefix_b")) + F.greatest(
-        F.col("size_a") - F.size("prefix_a"), F.col("size_b") - F.size("prefix_b")
-    )
-    likely = stage_table(both.where((t.numerator + t.denominator) * common >= t.numerator * (F.col("size_a") + F.col("size_b"))).select("a", "b"), "pairs")
-    nodes = likely.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     few = nodes.count() <= BROADCAST_ROWS
     words = F.array_distinct(F.filter(F.split(F.translate(F.col("text").cast("string"), _UPPER, _UPPER.lower()), r"[ \t\r\x0B\f]+"), lambda w: w != ""))
     involved = stage_table(sets.join(F.broadcast(nodes) if few else nodes, "node", "left_semi").select("node", words.alias("set")), "line_words")
-    full = likely.join(involved.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
+    full = pairs.join(involved.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         involved.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"
     )
     common = F.size(F.array_intersect("set_a", "set_b"))
@@ -180,15 +201,15 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(texts.select("text")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     lines = stage_table(
-        texts.mapInArrow(_lines(rarity), f"doc_id {id_type}, row bigint, line int, text binary, words binary, size int, prefix array<bigint>"), "lines"
+        texts.mapInArrow(_lines(rarity), f"doc_id {id_type}, row bigint, line int, text binary, words binary, size int, bands array<struct<band: bigint, position: int>>"), "lines"
     )
     place = F.struct("doc_id", "row", "line")
     sets = stage_table(
-        lines.groupBy("words").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("text", "size", "prefix")])
+        lines.groupBy("words").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("text", "size", "bands")])
         .withColumn("node", F.monotonically_increasing_id()),
         "line_sets",
     )
-    words = sets.select("node", "size", F.posexplode("prefix").alias("position", "band"))
+    words = sets.select("node", "size", F.inline("bands"))
     links = similar_pairs(words, lambda pairs: _similar(pairs, sets), sets.select("node", "text"), _compare, _may_be_similar)
     groups = connected_components(links, "a", "b").join(sets.select("node", "words", F.col("first").alias("own")), "node")
     lowest = groups.groupBy("component").agg(F.min("own").alias("earliest"))
