@@ -26,14 +26,14 @@ def similar_pairs(
     compare: Compare,
     possible: Callable[[str, str], Column] | None = None,
 ) -> DataFrame:
-    """Enough similar pairs (a, b) to connect every component of the similarity graph.
+    """Pairs (a, b) that connect every component of the similarity graph, and nothing else.
 
     ``members`` (band, node and more) puts nodes that may be similar into a common band. First the
     lowest node of each band, its lead, is compared with the others, which joins most of a group
     of similar nodes at the cost of one comparison a member. Bands with the same lead then form
     one group, and only its members that aren't in the same component yet are compared with each
-    other: as pairs in small groups, and in large ones cell by cell inside tasks, which return
-    nothing but the similar pairs. So no pair that could join two components is missed.
+    other: as pairs in small groups, and in large ones cell by cell inside tasks, which return one
+    pair for every node that they join to another. So no pair that could join two components is missed.
 
     ``confirm`` takes pairs (a, b) and returns the similar ones. ``details`` (node and more) is
     what ``compare`` gets about the nodes of a cell's two sides; it returns row numbers of similar
@@ -74,7 +74,10 @@ def similar_pairs(
 
 
 def _by_cells(group: DataFrame, details: DataFrame, compare: Compare) -> DataFrame:
-    """Similar pairs within groups (lead, node, component, n), each cut into blocks that meet pairwise in cells."""
+    """Links within groups (lead, node, component, n), each cut into blocks that meet pairwise in cells.
+
+    A cell returns fewer links than it has nodes, however many of its pairs are similar.
+    """
     blocks = F.ceil(F.col("n") / CELL_NODES).cast("int")
     placed = group.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     cells = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
@@ -84,13 +87,26 @@ def _by_cells(group: DataFrame, details: DataFrame, compare: Compare) -> DataFra
     def run(cell: pd.DataFrame) -> pd.DataFrame:
         low, high = (cell[cell["block"] == cell[c].iat[0]].reset_index(drop=True) for c in ("low", "high"))
         i, j = compare(low, high)
-        a, b = low["node"].to_numpy()[i], high["node"].to_numpy()[j]
-        found = pd.DataFrame({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-        return found[found["a"] < found["b"]]
+        a, b = stars(low["node"].to_numpy()[i], high["node"].to_numpy()[j])
+        return pd.DataFrame({"a": a, "b": b})
 
     return cells.join(details, "node").groupBy("lead", "low", "high").applyInPandas(run, "a bigint, b bigint").distinct()
 
 
+def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs with the same components as the given ones: each node but the lowest of its component, after that lowest."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    a, b = ends[: len(a)], ends[len(a) :]
+    lowest, before = np.arange(len(nodes)), None
+    while before is None or (lowest != before).any():
+        before, low = lowest.copy(), np.minimum(lowest[a], lowest[b])
+        np.minimum.at(lowest, a, low)
+        np.minimum.at(lowest, b, low)
+        lowest = lowest[lowest]
+    moved = lowest != np.arange(len(nodes))
+    return nodes[lowest[moved]], nodes[moved]
+
+
 def common_members(a: list[np.ndarray], b: list[np.ndarray]) -> np.ndarray:
     """How many values each set of ``a`` shares with each of ``b``; sets are arrays without repeats."""
     values, column, count = np.unique(np.concatenate([*a, *b]), return_inverse=True, return_counts=True)

@@ -7,15 +7,18 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from listingmesh.llm.decontamination import benchmark_passages, without_benchmark_passages
+from listingmesh.llm.grouping import stars
 from listingmesh.llm.line_quality import line_quality
 from listingmesh.llm.near_duplicates import near_duplicates, one_of_each_group
 from listingmesh.llm.repeated_lines import without_repeated_lines
 from listingmesh.llm.source_mixing import mix_sources, repetition_rates
+from listingmesh.llm.text import joined_texts, word_hashes, word_spans
 from listingmesh.llm.token_files import from_planes, read_tokens, to_planes, write_tokens
 from listingmesh.llm.toxicity import toxicity, without_toxic
 
@@ -162,6 +165,55 @@ def test_models_judge_unseen_documents(spark):
     assert toxicity(docs, known.limit(0)).count() == line_quality(docs, known.limit(0)).count() == len(rows) + 3
 
 
+def test_stars_keep_components_with_one_pair_a_node():
+    draw = random.Random(4)
+    for size in (0, 1, 30, 400):
+        pairs = [(draw.randrange(300), draw.randrange(300)) for _ in range(size)] + [(1000 + k, 1001 + k) for k in range(size)]
+
+        def components(links):
+            of = {}
+            for a, b in links:
+                joined = of.get(a, {a}) | of.get(b, {b})
+                of |= dict.fromkeys(joined, joined)
+            return {frozenset(x) for x in of.values() if len(x) > 1}
+
+        found = list(zip(*(x.tolist() for x in stars(*np.array(pairs, np.int64).reshape(-1, 2).T))))
+        assert components(found) == components(pairs)
+        assert len(found) == sum(len(x) - 1 for x in components(pairs))
+
+
+def test_word_hashes_are_those_of_lower_cased_words():
+    draw = random.Random(5)
+    texts = [bytes(draw.choices(b"ab A\n\tB\xc3\xa9", k=draw.randrange(40))) for _ in range(500)] + [b"x" * 600_000 + b" Yy", b"", None]
+    data, bounds = joined_texts(pa.array(texts, pa.binary()).slice(5))
+    words = [w for text in texts[5:] for w in (text or b"").lower().split()]
+    starts, ends = word_spans(data, bounds)
+    assert [data[a:b].tobytes().lower() for a, b in zip(starts, ends)] == words
+    hashes = word_hashes(data, starts, ends).tolist()
+    assert len(set(zip(words, hashes))) == len(set(words)) == len(set(hashes))
+
+
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
+    """Lines made up to lie around the threshold, below and above the length where single words take over."""
+    draw = random.Random(6)
+    vocabulary = [f"w{k}" for k in range(400)]
+    lines = []
+    for size in [*range(8, 24), 40, 58, 59, 63, 64, 65, 66, 70, 71, 120]:
+        base = draw.sample(vocabulary, size)
+        for changed in (0, 1, 2, 3, 5, 7):
+            lines.append(" ".join(draw.sample(base, max(1, size - changed)) + draw.sample(vocabulary, draw.choice((0, changed)))))
+    draw.shuffle(lines)
+    got = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
+    sets, lowest = [set(line.split()) for line in lines], list(range(len(lines)))
+    for a in range(len(lines)):
+        for b in range(a):
+            if 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b]):
+                low, high = sorted((lowest[a], lowest[b]))
+                lowest = [low if x == high else x for x in lowest]
+    assert {r.doc_id for r in got if r.text} == set(lowest)
+    assert len(set(lowest)) < len(lines) - 20
+
+
 @pytest.mark.parametrize("run", [near_duplicates, without_repeated_lines, one_of_each_group])
 def test_empty_tables(spark, run):
     assert run(spark.createDataFrame([], "doc_id long, text string")).count() == 0
