@@ -144,7 +144,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     )
     links = _links(sets, named)
     nodes = connected_components(links, "a", "b").join(sets.select("node", "fingerprint", "first_id"), "node")
-    lowest = nodes.groupBy("component").agg(F.min("first_id").alias("component_id"))
+    # Staged apart, so that a hot component can be split when joined.
+    lowest = stage_table(nodes.groupBy("component").agg(F.min("first_id").alias("component_id")), "components")
     moved = nodes.join(lowest, "component").select("fingerprint", "component_id")
     groups = stage_table(
         sets.join(moved, "fingerprint", "left").select("fingerprint", F.coalesce("component_id", "first_id").alias("component_id")),

@@ -212,7 +212,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     words = sets.select("node", "size", F.inline("bands"))
     links = similar_pairs(words, lambda pairs: _similar(pairs, sets), sets.select("node", "text"), _compare, _may_be_similar)
     groups = connected_components(links, "a", "b").join(sets.select("node", "words", F.col("first").alias("own")), "node")
-    lowest = groups.groupBy("component").agg(F.min("own").alias("earliest"))
+    # Staged apart, so that a hot component can be split when joined.
+    lowest = stage_table(groups.groupBy("component").agg(F.min("own").alias("earliest")), "line_sets")
     moved = stage_table(groups.join(lowest, "component").select("words", "earliest"), "line_sets")
     kept = stage_table(
         sets.select("words", "first").join(moved, "words", "left").select("words", F.coalesce("earliest", "first").alias("kept")), "line_sets"
