@@ -75,3 +75,41 @@ def test_catalog_missing_columns_looks_in_the_right_schema_and_database(spark):
     )
     missing = profiles.catalog_missing_columns(spark, catalog, {"db1": {"t": ("a", "b", "c")}})
     assert sorted(tuple(r) for r in missing.collect()) == [("db1", "t", "b"), ("db1", "t", "c")]
+
+
+def test_sample_listing_names_is_a_repeatable_sample_of_distinct_names(spark, sf001):
+    names = {r["property_name"] for r in _rows(spark, sf001, "listings_s2")} - {None}
+    got = [r[0] for r in jobs.sample_listing_names(spark, sf001, n=7, seed=1).collect()]
+    assert len(set(got)) == len(got) == 7 and set(got) <= names
+    assert got == [r[0] for r in jobs.sample_listing_names(spark, sf001, n=7, seed=1).collect()]
+    assert got != [r[0] for r in jobs.sample_listing_names(spark, sf001, n=7, seed=2).collect()]
+    assert jobs.sample_listing_names(spark, sf001, n=len(names) + 5).count() == len(names)
+
+
+def test_approximate_figures_by_city_are_close_to_the_exact_ones(spark, sf001):
+    locations, prices = defaultdict(set), defaultdict(list)
+    for r in jobs.global_listings(spark, sf001).collect():
+        locations[r.city].add(r.location)
+        if r.price is not None and r.price > 0:
+            prices[r.city].append(float(r.price))
+    distinct = {r.city: r.approx_locations for r in jobs.approx_distinct_locations_by_city(spark, sf001).collect()}
+    assert distinct.keys() == locations.keys()
+    assert all(abs(distinct[c] - len(found - {None})) <= 1 + 0.05 * len(found) for c, found in locations.items())
+    quantiles = {r.city: r for r in jobs.approx_price_quantiles_by_city(spark, sf001).collect()}
+    assert {c: r.n_rows for c, r in quantiles.items()} == {c: len(p) for c, p in prices.items()}
+    for city, row in quantiles.items():
+        for share, value in ((0.25, row.p25), (0.5, row.p50), (0.75, row.p75), (0.9, row.p90)):
+            below, up_to = (sum(test(p) for p in prices[city]) for test in (lambda p: p < value, lambda p: p <= value))
+            assert below - 1 <= share * len(prices[city]) <= up_to + 1
+
+
+def test_listing_report_rows_show_missing_values_as_not_available(spark):
+    """Listings made up for the test."""
+    listings = spark.createDataFrame(
+        [("s", 1, None, "", "Oslo", "x" * 101, 0, False), ("s", 2, "Flat", "House", None, None, 3, True)],
+        "source string, source_key int, property_title string, property_type string, city string, description string, "
+        "number_of_rooms int, number_of_balconies boolean",
+    )
+    got = [tuple(r)[2:] for r in profiles.listing_report_rows(listings).orderBy("source_key").collect()]
+    assert got[0] == ("N/A", "N/A", "Oslo", "x" * 101, "N/A", "N/A", True)
+    assert got[1][:-1] == ("Flat", "House", "N/A", "N/A", "3", "true") and not got[1][-1]
