@@ -61,11 +61,3 @@ def parse_price(text: Column) -> Column:
 def price_invalid(text: Column) -> Column:
     """True when the text is present but does not read as a price."""
     return text.isNotNull() & parse_price(text).isNull()
-
-
-def standardise_prices(df, text_col: str, value_col: str = "price_value", flag_col: str = "price_invalid"):
-    """Add the parsed price and its invalid flag next to the raw text column."""
-    parsed = parse_price(F.col(text_col))
-    return df.withColumn(value_col, parsed).withColumn(
-        flag_col, F.col(text_col).isNotNull() & F.col(value_col).isNull()
-    )

@@ -31,15 +31,3 @@ def lookup_key(
     right_cols = [f"__lk_{i}" for i in range(len(dim_on))]
     joined = df.join(renamed, _null_safe_on(df, renamed, on, right_cols), how)
     return joined.drop(*right_cols)
-
-
-def replace_with_key(df: DataFrame, dim: DataFrame, on: list[str], key_col: str) -> DataFrame:
-    """Inner lookup that swaps the natural value for its key."""
-    return lookup_key(df, dim, on, key_col, how="inner").drop(*on)
-
-
-def keep_keys(df: DataFrame, keys: DataFrame, on: list[str]) -> DataFrame:
-    """Rows whose key is in ``keys`` (NULL matches NULL)."""
-    renamed = keys.select(*[F.col(c).alias(f"__kk_{i}") for i, c in enumerate(on)])
-    right_cols = [f"__kk_{i}" for i in range(len(on))]
-    return df.join(renamed, _null_safe_on(df, renamed, on, right_cols), "left_semi")

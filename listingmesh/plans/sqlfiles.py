@@ -18,7 +18,3 @@ def load_sql(name: str, package: str = "listingmesh.plans") -> str:
 
 def _strip_comments(sql: str) -> str:
     return "\n".join(line for line in sql.splitlines() if not line.lstrip().startswith("--"))
-
-
-def available_sql(package: str = "listingmesh.plans") -> list[str]:
-    return sorted(p.name[:-4] for p in resources.files(package).iterdir() if p.name.endswith(".sql"))

@@ -14,7 +14,3 @@ def table_path(base_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """Read one table of a table set; Catalyst prunes columns and pushes filters into the scan."""
     return spark.read.parquet(table_path(base_dir, name))
-
-
-def read_tables(spark: SparkSession, base_dir: str, names: list[str]) -> dict[str, DataFrame]:
-    return {name: read_table(spark, base_dir, name) for name in names}
