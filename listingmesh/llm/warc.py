@@ -110,8 +110,8 @@ def _parsed(head: bytes, block: bytes) -> tuple:
 
 
 def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Records of archives that were cut at every ``_NEXT``; one inside a payload is put back."""
-    archive, head, block, length = None, b"", b"", -1
+    """Records of archives that were cut at every ``_NEXT``; one inside a record's headers or payload is put back."""
+    archive, head, blank, block, length = None, b"", b"", b"", -1
     for batch in batches:
         found = []
         for value, path in zip(batch.column("value"), batch.column("archive")):
@@ -119,8 +119,10 @@ def _records(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if path == archive and len(block) < length:
                 block += _NEXT.encode() + piece
             else:
-                head, _, block = piece.partition(b"\r\n\r\n")
-                declared = _headers(head).get("content-length", "")
+                if path == archive and not blank:  # the headers go on
+                    piece = head + _NEXT.encode() + piece
+                head, blank, block = piece.partition(b"\r\n\r\n")
+                declared = _headers(head).get("content-length", "") if blank else ""
                 archive, length = path, int(declared) if declared.isdigit() else -1
             if 0 <= length <= len(block):
                 found.append(_parsed(head, block[:length]))

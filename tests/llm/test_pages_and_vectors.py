@@ -26,6 +26,14 @@ def test_archives_give_back_every_page(spark, tmp_path):
         assert row.request.record_id and f"page_id: {key}" in bytes(row.metadata.fields).decode()
 
 
+def test_archives_keep_urls_that_look_like_a_record(spark, tmp_path):
+    urls = {1: "http://a.com/WARC/1.1/WARC/1.", 2: "http://a.com/2", 3: "WARC/1.", 4: "http://a.com/?q=WARC/1.0"}  # made up to hold the mark of a record
+    write_warc(spark.createDataFrame([(k, u, f"page {k}") for k, u in urls.items()], "page_id long, url string, html string").coalesce(1), str(tmp_path / "warc"))
+    got = captures(read_warc(spark, str(tmp_path / "warc"))).collect()
+    assert {int(r.capture_id.split(":")[2]): (r.target_uri, bytes(r.response.payload).decode()) for r in got} == {k: (u, f"page {k}") for k, u in urls.items()}
+    assert len(got) == 4 and all(r.request.record_id and r.metadata.record_id for r in got)
+
+
 def test_rules_and_templates(spark):
     urls = [f"http://a.bad.net/ads/{k}" for k in range(40)] + [f"http://a.bad.net/news/{k}" for k in range(40)]
     urls += ["HTTP://X.Good.com/ads/1?q#f", None, "no scheme", "http://a.bad.net/ads/old/1"]
