@@ -1,9 +1,11 @@
 """URL filter: hand-written host and path rules, and for the rest path templates learned from labelled URLs.
 
-The paths of a host form a tree. From the root down, a segment that has digits or that few URLs
-take becomes the wildcard ``*``, so each URL ends in a template such as ``/en/articles/*``. Branches that differ in their first segment, continue alike and have statistically
-equal shares of blocked URLs are merged and judged together. A template is blocked if its smoothed
-share of blocked URLs is high. All steps work on counts per path shape, never on lists of URLs.
+The paths of a host form a tree. From the root down, a segment that has digits or that a small share
+of the host's URLs take becomes the wildcard ``*``, so each URL ends in a template such as
+``/en/articles/*``. Branches that differ in their first segment, continue alike and have statistically
+equal shares of blocked URLs are merged and judged together. A branch without labels is judged by those
+of its host with the same templates below them. A template is blocked if its smoothed share of blocked
+URLs among the labelled ones is high. All steps work on counts per path shape, never on lists of URLs.
 """
 
 from __future__ import annotations
@@ -15,8 +17,8 @@ from pyspark.sql import functions as F
 
 from listingmesh.session import stage_table
 
-LITERAL_URLS = 10
-"""A segment stays literal if at least this many URLs take it; else it is a wildcard."""
+LITERAL_SHARE = 0.05
+"""A segment stays literal if at least this share of its host's URLs take it; else it is a wildcard."""
 MAX_DEPTH = 8
 """Everything below this many segments is one variable tail, ``**``."""
 BLOCK_PURITY = 0.9
@@ -52,9 +54,8 @@ def _shape(path: Column) -> Column:
 def path_templates(urls: DataFrame) -> DataFrame:
     """Per host and path shape of ``urls`` (host, path, blocked): its template, counts and purity.
 
-    blocked is true, false or, for URLs without a label, NULL. purity is the template's share of
-    blocked URLs, smoothed towards one half; a URL without a label counts as half blocked, so a
-    few labels can't condemn many URLs.
+    blocked is true, false or, for URLs without a label, NULL. purity is the share of blocked URLs
+    among the template's labelled ones, smoothed towards one half, so a few labels condemn nothing.
     """
     shapes = stage_table(
         urls.groupBy("host", _shape(F.col("path")).alias("shape")).agg(
@@ -62,16 +63,18 @@ def path_templates(urls: DataFrame) -> DataFrame:
         ).withColumns({"segments": F.split("shape", "/"), "template": F.lit("")}),
         "path_shapes",
     )
+    hosts = stage_table(shapes.groupBy("host").agg((F.sum("n") * LITERAL_SHARE).alias("enough")), "path_shapes")
     depth = min(MAX_DEPTH, (shapes.agg(F.max(F.size("segments"))).first()[0] or 1) - 1)
     for level in range(1, depth + 1):
         segment = F.coalesce(F.get("segments", F.lit(level)), F.lit("\0"))  # the mark of a path that has ended
         at = shapes.withColumn("segment", segment)
-        taken = stage_table(at.groupBy("host", "template", "segment").agg(F.sum("n").alias("taken")), "path_shapes")
+        taken = at.groupBy("host", "template", "segment").agg(F.sum("n").alias("taken")).join(hosts, "host")
+        taken = stage_table(taken.select("host", "template", "segment", (F.col("taken") >= F.col("enough")).alias("frequent")), "path_shapes")
         step = F.when(F.col("segment") == "\0", "").otherwise(
-            F.concat(F.lit("/"), F.when((F.col("taken") >= LITERAL_URLS) & ~F.col("segment").contains("0"), F.col("segment")).otherwise("*"))
+            F.concat(F.lit("/"), F.when(F.col("frequent") & ~F.col("segment").contains("0"), F.col("segment")).otherwise("*"))
         )
         shapes = stage_table(
-            at.join(taken, ["host", "template", "segment"]).withColumn("template", F.concat("template", step)).drop("segment", "taken"),
+            at.join(taken, ["host", "template", "segment"]).withColumn("template", F.concat("template", step)).drop("segment", "frequent"),
             "path_shapes",
         )
     tail = F.when(F.size("segments") > MAX_DEPTH + 1, "/**").otherwise("")
@@ -81,33 +84,38 @@ def path_templates(urls: DataFrame) -> DataFrame:
 
 def _purities(shapes: DataFrame) -> DataFrame:
     """Merge alike branches; per template the merged counts and smoothed purity."""
-    branches = stage_table(
+    branches = (
         shapes.groupBy("host", "template").agg(F.sum("n").alias("n"), F.sum("bad").alias("bad"), F.sum("labelled").alias("labelled"))
         .withColumn("mostly_bad", F.when(F.col("labelled") > 0, 2 * F.col("bad") > F.col("labelled")))
-        .withColumn("siblings", F.regexp_replace("template", "^/[^/]+", "/|")),
-        "path_branches",
-    )
-    groups = stage_table(
-        branches.where("labelled > 0").groupBy("host", "siblings", "mostly_bad").agg(
-            F.sum("n").alias("all_n"), F.sum("bad").alias("all_bad"), F.sum("labelled").alias("all_labelled")
-        ),
-        "path_branches",
+        .withColumn("first", F.regexp_extract("template", "^/[^/]+", 0))
+        .withColumn("siblings", F.regexp_replace("template", "^/[^/]+", "/|"))
     )
+    branches = stage_table(branches, "path_branches")
+    below = stage_table(branches.groupBy("host", "first").agg(F.sort_array(F.collect_list("siblings")).alias("below")), "path_branches")
+    branches = stage_table(branches.join(below, ["host", "first"]), "path_branches")
+    known = branches.where("labelled > 0")
+
+    def merged(*key: str, name: str) -> DataFrame:
+        return stage_table(known.groupBy(*key).agg(*[F.sum(c).alias(f"{name}_{c}") for c in ("n", "bad", "labelled")]), "path_branches")
+
+    groups, structures = merged("host", "siblings", "mostly_bad", name="all"), merged("host", "siblings", "below", name="like")
     rate = F.col("all_bad") / F.col("all_labelled")
     error = F.sqrt(F.try_divide(rate * (1 - rate), F.col("labelled")))
     alike = F.coalesce(F.abs(F.try_divide("bad", "labelled") - rate) <= SAME_RATE * error, F.lit(False))
-    n, bad, labelled = (F.when(alike, F.col(f"all_{c}")).otherwise(F.col(c)) for c in ("n", "bad", "labelled"))
-    return branches.join(groups, ["host", "siblings", "mostly_bad"], "left").select(
-        "host", "template", n.alias("n"), bad.alias("bad"), labelled.alias("labelled"), ((bad + (n - labelled) / 2 + 1) / (n + 2)).alias("purity")
+    n, bad, labelled = (
+        F.when(alike, F.col(f"all_{c}")).when(F.col("labelled") == 0, F.coalesce(f"like_{c}", F.lit(0)) + F.col(c)).otherwise(F.col(c))
+        for c in ("n", "bad", "labelled")
     )
+    found = branches.join(groups, ["host", "siblings", "mostly_bad"], "left").join(structures, ["host", "siblings", "below"], "left")
+    return found.select("host", "template", n.alias("n"), bad.alias("bad"), labelled.alias("labelled"), ((bad + 1) / (labelled + 2)).alias("purity"))
 
 
 def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], key: str = "page_id") -> DataFrame:
     """Per row of ``urls`` (``key``, url): key, host, path, rule, verdict, template and purity.
 
     verdict is that of the longest rule that fits. URLs with a rule are the labelled ones; any
-    other is blocked if its template's smoothed share of blocked URLs is at least 0.9, else
-    allowed. So without labelled URLs like it, a URL is allowed. NULL and text without ``://``
+    other is blocked if its template's smoothed share of blocked URLs among labelled ones is at
+    least 0.9, else allowed. So without labelled URLs like it, a URL is allowed. NULL and text without ``://``
     have an empty host and path and are judged like any other. Other columns are ignored.
     """
     host, path = host_and_path(F.col("url"))

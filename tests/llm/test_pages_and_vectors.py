@@ -44,11 +44,23 @@ def test_rules_and_templates(spark):
     assert (got[80].host, got[80].path, got[80].rule, got[80].verdict) == ("x.good.com", "/ads/1", "good.com/", "allow")
     assert (got[81].host, got[81].path, got[81].rule) == (got[82].host, got[82].path, None) == ("", "", None)
     assert got[0].template == "/ads/*" and {got[k].verdict for k in range(40, 80)} == {"allow"}
-    assert got[0].verdict == "allow" and got[0].purity > got[40].purity  # 33 of 40 are known to be bad, too few to block the rest
+    assert got[0].verdict == "block" and got[0].purity == 34 / 35 > got[40].purity  # all 33 with a label are bad
+    few = {r.page_id: r for r in judge_urls(rows, [("block", f"bad.net/ads/{k}") for k in range(33, 40)]).collect()}
+    assert few[0].verdict == "allow" and few[0].purity == 8 / 9  # 7 labels are too few to block the rest
     more = [*rules, *[("block", f"bad.net/ads/{k}") for k in range(4, 10)]]
     assert {r.verdict for r in judge_urls(rows, more).where("page_id < 40").collect()} == {"block"}
 
 
+def test_unlabelled_branches_are_judged_by_those_built_alike(spark):
+    paths = [f"{section}/{k}" for section in ("es", "fr", "en") for k in range(20)] + [f"help/{k}/{k}" for k in range(20)] + ["rare/x"]
+    rows = spark.createDataFrame([(k, f"http://a.net/{path}") for k, path in enumerate(paths)], "page_id long, url string")
+    rules = [("block", "net/es/"), ("block", "net/fr/")]
+    once = {r.page_id: (r.template, r.verdict) for r in judge_urls(rows, rules).collect()}
+    assert once[40] == ("/en/*", "block") and once[60] == ("/help/*/*", "allow") and once[80][0] == "/*/*"
+    often = judge_urls(rows.crossJoin(spark.range(20).select()), rules).collect()
+    assert len(often) == 20 * len(paths) and {r.page_id: r.template for r in often} == {k: template for k, (template, _) in once.items()}
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(20, 16))
