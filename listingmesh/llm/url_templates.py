@@ -19,8 +19,6 @@ from listingmesh.session import stage_table
 
 LITERAL_SHARE = 0.05
 """A segment stays literal if at least this share of its host's URLs take it; else it is a wildcard."""
-MAX_DEPTH = 8
-"""Everything below this many segments is one variable tail, ``**``."""
 BLOCK_PURITY = 0.9
 SAME_RATE = 1.96
 """Branches are alike if their shares lie within so many standard errors of the merged share."""
@@ -64,7 +62,9 @@ def path_templates(urls: DataFrame) -> DataFrame:
         "path_shapes",
     )
     hosts = stage_table(shapes.groupBy("host").agg((F.sum("n") * LITERAL_SHARE).alias("enough")), "path_shapes")
-    depth = min(MAX_DEPTH, (shapes.agg(F.max(F.size("segments"))).first()[0] or 1) - 1)
+    at_level = shapes.select("host", "n", F.posexplode("segments").alias("level", "segment")).where("level > 0 and not contains(segment, '0')")
+    often = at_level.groupBy("host", "level", "segment").agg(F.sum("n").alias("taken")).join(hosts, "host").where("taken >= enough")
+    depth = often.agg(F.max("level")).first()[0] or 0  # below it, all segments are wildcards
     for level in range(1, depth + 1):
         segment = F.coalesce(F.get("segments", F.lit(level)), F.lit("\0"))  # the mark of a path that has ended
         at = shapes.withColumn("segment", segment)
@@ -77,8 +77,7 @@ def path_templates(urls: DataFrame) -> DataFrame:
             at.join(taken, ["host", "template", "segment"]).withColumn("template", F.concat("template", step)).drop("segment", "frequent"),
             "path_shapes",
         )
-    tail = F.when(F.size("segments") > MAX_DEPTH + 1, "/**").otherwise("")
-    shapes = shapes.withColumn("template", F.concat("template", tail))
+    shapes = shapes.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("segments") - 1 - depth)))
     return shapes.select("host", "shape", "template").join(_purities(shapes), ["host", "template"])
 
 

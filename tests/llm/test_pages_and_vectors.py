@@ -61,6 +61,15 @@ def test_unlabelled_branches_are_judged_by_those_built_alike(spark):
     assert len(often) == 20 * len(paths) and {r.page_id: r.template for r in often} == {k: template for k, (template, _) in once.items()}
 
 
+def test_deep_branches_are_judged_apart(spark):
+    start = "http://a.net/a/b/c/d/e/f/g/h/i"
+    urls = [f"{start}/{section}/{k}/{k}" for section in ("ads", "news") for k in range(20)] + [f"{start}/ads/x/1"]
+    rules = [("block", f"a.net/a/b/c/d/e/f/g/h/i/ads/{k}") for k in range(1, 10)] + [("allow", "a.net/a/b/c/d/e/f/g/h/i/news/1")]
+    got = {r.page_id: r for r in judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), rules).collect()}
+    assert got[0].template == "/a/b/c/d/e/f/g/h/i/ads/*/*" and got[20].template == "/a/b/c/d/e/f/g/h/i/news/*/*"
+    assert (got[0].verdict, got[20].verdict) == ("block", "allow")
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(20, 16))
