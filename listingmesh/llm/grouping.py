@@ -93,6 +93,67 @@ def _by_cells(group: DataFrame, details: DataFrame, compare: Compare) -> DataFra
     return cells.join(details, "node").groupBy("lead", "low", "high").applyInPandas(run, "a bigint, b bigint").distinct()
 
 
+def similar_to_earlier(
+    members: DataFrame, confirm: Callable[[DataFrame], DataFrame], details: DataFrame, compare: Compare, possible: Callable[[str, str], Column]
+) -> DataFrame:
+    """Every node that is similar to a lower one, once.
+
+    Takes what ``similar_pairs`` takes, but ``compare`` may leave out pairs whose first node isn't
+    the lower one. Each band's members are compared with its lowest node first. Those that aren't
+    similar to it are compared with all lower members of the bands with the same lowest node: as
+    pairs if there are few, else cell by cell inside tasks, which return a node at most once.
+    """
+    extra = [c for c in members.columns if c not in ("band", "node")]
+    leads = stage_table(members.groupBy("band").agg(F.min("node").alias("lead"), F.count("*").alias("n")).where("n > 1").drop("n"), "bands")
+    members = stage_table(members.join(leads, "band"), "bands")
+
+    def side(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select("band", *[F.col(c).alias(f"{name}_{c}") for c in ("node", *extra)])
+
+    def found(lower: DataFrame, higher: DataFrame) -> DataFrame:
+        pairs = side(higher, "b").join(side(lower, "a"), "band").where("a_node < b_node").where(possible("a", "b"))
+        pairs = stage_table(pairs.select(F.col("a_node").alias("a"), F.col("b_node").alias("b")).distinct(), "pairs")
+        return stage_table(confirm(pairs).select(F.col("b").alias("node")).distinct(), "links")
+
+    first = found(members.where("node = lead"), members.where("node <> lead"))
+    others = members.where("node <> lead").join(first.withColumn("done", F.lit(True)), "node", "left").withColumn("open", F.col("done").isNull()).drop("done")
+    others = stage_table(others, "groups")
+    group = stage_table(others.select("lead", "node", "open").distinct(), "groups")
+    sizes = stage_table(
+        group.groupBy("lead").agg(F.count("*").alias("n"), F.count_if("open").alias("n_open")).where("n > 1 and n_open > 0"), "groups"
+    )
+    few = F.col("n") * F.col("n_open") <= SMALL_GROUP**2
+    small = stage_table(others.join(sizes.where(few).select("lead"), "lead"), "groups")
+    nodes = first.unionByName(found(small, small.where("open")))
+    large = sizes.where(~few)
+    if not large.isEmpty():
+        nodes = nodes.unionByName(_higher_by_cells(group.join(large, "lead"), details, compare))
+    return stage_table(nodes.distinct(), "links")
+
+
+def _higher_by_cells(group: DataFrame, details: DataFrame, compare: Compare) -> DataFrame:
+    """Open nodes of groups (lead, node, open, n, n_open) that are similar to a lower node of theirs.
+
+    Blocks of all nodes meet blocks of open ones in cells.
+    """
+    def placed(rows: DataFrame, own: str, other: str, is_open: bool) -> DataFrame:
+        blocks = {c: F.ceil(F.col(c) / CELL_NODES).cast("int") for c in (own, other)}
+        block = F.pmod(F.xxhash64("node"), blocks[own]).cast("int")
+        across = F.explode(F.sequence(F.lit(0), blocks[other] - 1))
+        names = ("high", "low") if is_open else ("low", "high")
+        return rows.select("lead", "node", F.lit(is_open).alias("open"), block.alias(names[0]), across.alias(names[1]))
+
+    cells = placed(group, "n", "n_open", False).unionByName(placed(group.where("open"), "n_open", "n", True))
+
+    def run(cell: pd.DataFrame) -> pd.DataFrame:
+        low, high = (cell[cell["open"] == side].reset_index(drop=True) for side in (False, True))
+        if low.empty or high.empty:
+            return pd.DataFrame({"node": np.zeros(0, np.int64)})
+        return pd.DataFrame({"node": high["node"].to_numpy()[np.unique(compare(low, high)[1])]})
+
+    return cells.join(details, "node").groupBy("lead", "low", "high").applyInPandas(run, "node bigint").distinct()
+
+
 def stars(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Pairs with the same components as the given ones: each node but the lowest of its component, after that lowest."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)

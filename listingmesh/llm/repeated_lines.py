@@ -27,9 +27,8 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from listingmesh.llm.grouping import common_members, similar_pairs
+from listingmesh.llm.grouping import common_members, similar_to_earlier
 from listingmesh.llm.text import WordCodes, in_small_batches, joined_texts, spread_bits, word_hashes, word_spans
-from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
 
 SIMILARITY = Fraction(9, 10)
@@ -179,13 +178,13 @@ def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 
 def _compare(a: pd.DataFrame, b: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """Similar pairs of two blocks of lines from different components."""
+    """Similar pairs of two blocks of lines, the first one earlier."""
     codes = WordCodes()
     sets_a, sets_b = ([np.unique(codes.of(text.lower().split())) for text in side["text"]] for side in (a, b))
     common = common_members(sets_a, sets_b)
     union = np.array([len(s) for s in sets_a])[:, None] + np.array([len(s) for s in sets_b])[None, :] - common
-    apart = a["component"].to_numpy()[:, None] != b["component"].to_numpy()[None, :]
-    return np.nonzero(apart & (SIMILARITY.denominator * common >= SIMILARITY.numerator * union))
+    earlier = a["node"].to_numpy()[:, None] < b["node"].to_numpy()[None, :]
+    return np.nonzero(earlier & (SIMILARITY.denominator * common >= SIMILARITY.numerator * union))
 
 
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -195,7 +194,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines of ``docs`` (doc_id, row, text) to remove: doc_id, row and line (from 0).
 
     ``row`` tells documents with the same doc_id apart. Lines are taken in the order of these
-    columns. A line goes if it is similar to an earlier one, directly or through other lines.
+    columns. A line goes if it is similar to an earlier one, whether or not that one goes too.
     """
     texts = in_small_batches(docs).select("doc_id", "row", F.col("text").cast("binary").alias("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(texts.select("text")))
@@ -206,27 +205,21 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     place = F.struct("doc_id", "row", "line")
     sets = stage_table(
         lines.groupBy("words").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("text", "size", "bands")])
-        .withColumn("node", F.monotonically_increasing_id()),
+        .orderBy("first").withColumn("node", F.monotonically_increasing_id()),  # so a lower node is an earlier line
         "line_sets",
     )
     words = sets.select("node", "size", F.inline("bands"))
-    links = similar_pairs(words, lambda pairs: _similar(pairs, sets), sets.select("node", "text"), _compare, _may_be_similar)
-    groups = connected_components(links, "a", "b").join(sets.select("node", "words", F.col("first").alias("own")), "node")
-    # Staged apart, so that a hot component can be split when joined.
-    lowest = stage_table(groups.groupBy("component").agg(F.min("own").alias("earliest")), "line_sets")
-    moved = stage_table(groups.join(lowest, "component").select("words", "earliest"), "line_sets")
-    kept = stage_table(
-        sets.select("words", "first").join(moved, "words", "left").select("words", F.coalesce("earliest", "first").alias("kept")), "line_sets"
-    )
-    return lines.select("doc_id", "row", "line", "words").join(kept, "words").where(~place.eqNullSafe(F.col("kept"))).select("doc_id", "row", "line")
+    repeated = similar_to_earlier(words, lambda pairs: _similar(pairs, sets), sets.select("node", "text"), _compare, _may_be_similar)
+    kept = stage_table(sets.select("node", "words", F.col("first").alias("kept")).join(repeated, "node", "left_anti").drop("node"), "line_sets")
+    return lines.select("doc_id", "row", "line", "words").join(kept, "words", "left").where(~place.eqNullSafe(F.col("kept"))).select("doc_id", "row", "line")
 
 
 def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) without the lines whose words repeat those of an earlier line.
 
     Lines are similar if the Jaccard similarity of their sets of words, after lower-casing A-Z, is
-    0.9 or more. Of similar lines the earliest stays, by doc_id (NULL first) and line. Lines
-    without words always stay. Rows that are equal in doc_id and text count as one document and
+    0.9 or more. A line goes if any earlier one, by doc_id (NULL first) and line, is similar to it.
+    Lines without words always stay. Rows that are equal in doc_id and text count as one document and
     are treated alike. A text that loses all lines becomes empty; a NULL text stays NULL. All rows
     and columns are kept.
     """

@@ -202,16 +202,20 @@ def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
         base = draw.sample(vocabulary, size)
         for changed in (0, 1, 2, 3, 5, 7):
             lines.append(" ".join(draw.sample(base, max(1, size - changed)) + draw.sample(vocabulary, draw.choice((0, changed)))))
+    lines += [" ".join(draw.sample([f"v{k}" for k in range(24)], 20)) for _ in range(120)]  # many that share their rarest words
     draw.shuffle(lines)
     got = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
-    sets, lowest = [set(line.split()) for line in lines], list(range(len(lines)))
-    for a in range(len(lines)):
-        for b in range(a):
-            if 10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b]):
-                low, high = sorted((lowest[a], lowest[b]))
-                lowest = [low if x == high else x for x in lowest]
-    assert {r.doc_id for r in got if r.text} == set(lowest)
-    assert len(set(lowest)) < len(lines) - 20
+    sets = [set(line.split()) for line in lines]
+    kept = {b for b in range(len(lines)) if not any(10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b]) for a in range(b))}
+    assert {r.doc_id for r in got if r.text} == kept
+    assert 20 < len(kept) < len(lines) - 20
+
+
+def test_lines_stay_that_only_resemble_a_later_one(spark):
+    words = [f"w{k}" for k in range(40)]
+    lines = [words[:36], words[4:], words]  # the last one is similar to both, which aren't similar to each other
+    got = without_repeated_lines(spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id bigint, text string")).collect()
+    assert {r.doc_id for r in got if r.text} == {0, 1}
 
 
 @pytest.mark.parametrize("run", [near_duplicates, without_repeated_lines, one_of_each_group])
