@@ -31,7 +31,7 @@ from listingmesh.llm.grouping import common_members, similar_to_earlier
 from listingmesh.llm.text import WordCodes, in_small_batches, joined_texts, spread_bits, word_hashes, word_spans
 from listingmesh.session import stage_table
 
-SIMILARITY = Fraction(9, 10)
+SIMILARITY = Fraction(3, 4)
 BROADCAST_ROWS = 1_000_000
 """At most this many node ids (8 bytes each) are broadcast; more are joined by a shuffle."""
 
@@ -218,7 +218,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` (doc_id, text) without the lines whose words repeat those of an earlier line.
 
     Lines are similar if the Jaccard similarity of their sets of words, after lower-casing A-Z, is
-    0.9 or more. A line goes if any earlier one, by doc_id (NULL first) and line, is similar to it.
+    0.75 or more. A line goes if any earlier one, by doc_id (NULL first) and line, is similar to it.
     Lines without words always stay. Rows that are equal in doc_id and text count as one document and
     are treated alike. A text that loses all lines becomes empty; a NULL text stays NULL. All rows
     and columns are kept.

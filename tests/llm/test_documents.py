@@ -206,14 +206,14 @@ def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
     draw.shuffle(lines)
     got = without_repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id bigint, text string")).collect()
     sets = [set(line.split()) for line in lines]
-    kept = {b for b in range(len(lines)) if not any(10 * len(sets[a] & sets[b]) >= 9 * len(sets[a] | sets[b]) for a in range(b))}
+    kept = {b for b in range(len(lines)) if not any(4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b]) for a in range(b))}
     assert {r.doc_id for r in got if r.text} == kept
     assert 20 < len(kept) < len(lines) - 20
 
 
 def test_lines_stay_that_only_resemble_a_later_one(spark):
     words = [f"w{k}" for k in range(40)]
-    lines = [words[:36], words[4:], words]  # the last one is similar to both, which aren't similar to each other
+    lines = [words[:32], words[8:], words]  # the last one is similar to both, which aren't similar to each other
     got = without_repeated_lines(spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id bigint, text string")).collect()
     assert {r.doc_id for r in got if r.text} == {0, 1}
 
