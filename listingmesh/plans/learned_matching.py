@@ -24,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from decimal import Decimal
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -59,7 +59,6 @@ FIELDS: dict[str, Callable[[], Column]] = {
     "number_of_rooms": lambda: _number_field("number_of_rooms"),
 }
 
-MAX_ITERATIONS = 500
 TOLERANCE = 1e-10
 _EPS = 1e-9
 
@@ -109,14 +108,13 @@ def exact_pattern_counts(at_least: dict[frozenset[str], int], fields: Sequence[s
     return exact
 
 
-def fit_fellegi_sunter(
-    patterns: np.ndarray, counts: np.ndarray, max_iterations: int = MAX_ITERATIONS, tolerance: float = TOLERANCE
-) -> tuple[float, np.ndarray, np.ndarray, int]:
+def fit_fellegi_sunter(patterns: np.ndarray, counts: np.ndarray, tolerance: float = TOLERANCE) -> tuple[float, np.ndarray, np.ndarray, int]:
     """EM for the two-class Fellegi-Sunter model on agreement-pattern counts.
 
     ``patterns`` is (P, k) of 0/1, ``counts`` the number of pairs with each pattern. Returns the
     match share p, m and u per field, and the iterations used. u starts at each field's agreement
-    rate over all pairs (nearly all pairs are non-matches), m at 0.9, p at 0.01.
+    rate over all pairs (nearly all pairs are non-matches), m at 0.9, p at 0.01. Iterates until no
+    parameter changes by ``tolerance`` or more, which takes long where the two classes overlap.
     """
     counts = counts.astype("float64")
     total = counts.sum()
@@ -125,7 +123,7 @@ def fit_fellegi_sunter(
     u = np.clip((patterns * counts[:, None]).sum(axis=0) / total, _EPS, 1 - _EPS)
     m = np.full(patterns.shape[1], 0.9)
     p = 0.01
-    for iteration in range(1, max_iterations + 1):
+    for iteration in count(1):
         log_m = patterns @ np.log(m) + (1 - patterns) @ np.log1p(-m) + np.log(p)
         log_u = patterns @ np.log(u) + (1 - patterns) @ np.log1p(-u) + np.log1p(-p)
         g = 1.0 / (1.0 + np.exp(np.clip(log_u - log_m, -700, 700)))
@@ -138,7 +136,6 @@ def fit_fellegi_sunter(
         p, m, u = new_p, new_m, new_u
         if change < tolerance:
             return p, m, u, iteration
-    return p, m, u, max_iterations
 
 
 def match_posterior(patterns: np.ndarray, p: float, m: np.ndarray, u: np.ndarray) -> np.ndarray:

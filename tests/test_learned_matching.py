@@ -69,6 +69,15 @@ def test_em_recovers_known_parameters():
     assert np.abs(got_u - u).max() < 1e-3
 
 
+def test_em_goes_on_until_overlapping_classes_are_fitted():
+    p, m, u = 0.3, np.array([0.7, 0.65, 0.6, 0.75, 0.7]), np.array([0.4, 0.35, 0.3, 0.45, 0.3])
+    patterns = np.array(list(product([0, 1], repeat=5)), dtype="float64")
+    like_m, like_u = (np.prod(np.where(patterns == 1, x, 1 - x), axis=1) for x in (m, u))
+    got_p, got_m, got_u, iterations = LM.fit_fellegi_sunter(patterns, 1e7 * (p * like_m + (1 - p) * like_u))
+    assert iterations > 500
+    assert max(abs(got_p - p), np.abs(got_m - m).max(), np.abs(got_u - u).max()) < 1e-4
+
+
 def _made_up_listings(seed: int, n: int = 400, copies: int = 60):
     """Invented listings in the shared schema with planted duplicates (same id = same listing)."""
     rng = random.Random(seed)
