@@ -12,6 +12,7 @@ from listingmesh.llm.embedding_duplicates import near_duplicate_vectors
 from listingmesh.llm.labelled import fold
 from listingmesh.llm.line_quality import line_quality
 from listingmesh.llm.near_duplicates import near_duplicates
+from listingmesh.llm.quality_rules import judge_documents, repeats_itself, too_short
 from listingmesh.llm.repeated_lines import without_repeated_lines
 from listingmesh.llm.source_mixing import mix_sources
 from listingmesh.llm.token_files import read_tokens, write_tokens
@@ -94,6 +95,14 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _judged(line_quality(_table(spark, tables_dir, "documents"), labels), fold("doc_id", 5) == 0, "bad_lines")
 
 
+def documents_by_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which documents the quality rules keep, with the numbers that the first two rules look at."""
+    return judge_documents(_table(spark, tables_dir, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        (too_short() | repeats_itself()).alias("base_failed"), "kept",
+    )
+
+
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed, by rule or by what its path's template has in common with ruled ones."""
     return judge_urls(_table(spark, tables_dir, "pages"), URL_RULES)
