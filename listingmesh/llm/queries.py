@@ -19,6 +19,7 @@ from listingmesh.llm.token_files import read_tokens, write_tokens
 from listingmesh.llm.toxicity import toxicity
 from listingmesh.llm.url_templates import judge_urls
 from listingmesh.llm.warc import captures, read_warc, write_warc
+from listingmesh.llm.whitening import whitened_embeddings
 from listingmesh.session import fresh_output_dir, join_path
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -118,6 +119,11 @@ def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame
     return near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
 
 
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vector's position along the directions in which the vectors vary most."""
+    return whitened_embeddings(_table(spark, tables_dir, "embeddings"))
+
+
 def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What the archives of all pages hold for each page."""
     path = fresh_output_dir(spark, "warc")
