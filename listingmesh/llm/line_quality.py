@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.labelled import labelled_sample
-from listingmesh.llm.text import WordCodes, in_small_batches
+from listingmesh.llm.text import WordCodes, in_small_batches, word_spans
 
 TRAINING_ROWS = 4_000
 """Labelled documents that the model is fitted on, at most."""
@@ -40,11 +40,10 @@ def line_features(texts: list[bytes], codes: WordCodes) -> tuple[np.ndarray, np.
     starts = np.concatenate([[0], ends[:-1] + 1])
     size = ends - starts
     shares = [np.add.reduceat(row[data], starts, dtype=np.int64) / np.maximum(size, 1) for row in _TABLE]
-    words = codes.of(joined.replace(b"\n", b" \n\0 ").split())
-    line_end = words == codes[b"\0"]
-    line = np.cumsum(line_end) - line_end
-    n_words = np.bincount(line, minlength=len(ends)) - 1
-    repeated = np.bincount(line[1:], words[1:] == words[:-1], len(ends)) / np.maximum(n_words, 1)
+    words = codes.of(joined.split())
+    line = np.searchsorted(ends, word_spans(data, np.array([0, len(data)]))[0])
+    n_words = np.bincount(line, minlength=len(ends))
+    repeated = np.bincount(line[1:], (words[1:] == words[:-1]) & (line[1:] == line[:-1]), len(ends)) / np.maximum(n_words, 1)
     own = np.stack([*shares, repeated], axis=1)
     before, after = np.vstack([own[:1], own[:-1]]), np.vstack([own[1:], own[-1:]])
     first = np.cumsum(counts) - counts
