@@ -1,8 +1,8 @@
 """URL filter: hand-written host and path rules, and for the rest path templates learned from labelled URLs.
 
-The paths of a host form a tree. From the root down, a segment that has digits or that a small share
-of the host's URLs take becomes the wildcard ``*``, so each URL ends in a template such as
-``/en/articles/*``. Branches that differ in their first segment, continue alike and have statistically
+The paths of a host form a tree. A segment that has digits, or that only a small share of the host's URLs
+have in its place, becomes the wildcard ``*``, so each URL ends in a template such as ``/en/articles/*``.
+Branches that differ in their first segment, continue alike and have statistically
 equal shares of blocked URLs are merged and judged together. A branch without labels is judged by those
 of its host with the same templates below them. A template is blocked if its smoothed share of blocked
 URLs among the labelled ones is high. All steps work on counts per path shape, never on lists of URLs.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from listingmesh.session import stage_table
 
 LITERAL_SHARE = 0.05
-"""A segment stays literal if at least this share of its host's URLs take it; else it is a wildcard."""
+"""A segment stays literal if at least this share of its host's URLs have it in this place; else it is a wildcard."""
 BLOCK_PURITY = 0.9
 SAME_RATE = 1.96
 """Branches are alike if their shares lie within so many standard errors of the merged share."""
@@ -58,26 +58,25 @@ def path_templates(urls: DataFrame) -> DataFrame:
     shapes = stage_table(
         urls.groupBy("host", _shape(F.col("path")).alias("shape")).agg(
             F.count("*").alias("n"), F.count_if("blocked").alias("bad"), F.count("blocked").alias("labelled")
-        ).withColumns({"segments": F.split("shape", "/"), "template": F.lit("")}),
+        ).withColumn("segments", F.split("shape", "/")),
+        "path_shapes",
+    )
+    hosts = shapes.groupBy("host").agg((F.sum("n") * LITERAL_SHARE).alias("enough"))
+    places = shapes.select("host", "n", F.posexplode("segments").alias("place", "segment")).where("not contains(segment, '0')")
+    often = places.groupBy("host", "place", "segment").agg(F.sum("n").alias("taken")).join(hosts, "host").where("taken >= enough")
+    literals = stage_table(  # at most 20 segments for each place
+        often.groupBy("host", "place").agg(F.collect_list("segment").alias("segments"))
+        .groupBy("host").agg(F.map_from_entries(F.collect_list(F.struct("place", "segments"))).alias("literals")),
+        "path_shapes",
+    )
+    kept = F.transform(
+        "segments", lambda segment, place: F.when(F.array_contains(F.try_element_at("literals", place), segment), segment).otherwise("*")
+    )
+    template = F.concat(F.lit("/"), F.array_join(F.slice(kept, F.lit(2), F.greatest(F.size("segments") - 1, F.lit(1))), "/"))
+    shapes = stage_table(
+        shapes.join(literals, "host", "left").withColumn("template", F.when(F.size("segments") > 1, template).otherwise("")).drop("literals", "segments"),
         "path_shapes",
     )
-    hosts = stage_table(shapes.groupBy("host").agg((F.sum("n") * LITERAL_SHARE).alias("enough")), "path_shapes")
-    at_level = shapes.select("host", "n", F.posexplode("segments").alias("level", "segment")).where("level > 0 and not contains(segment, '0')")
-    often = at_level.groupBy("host", "level", "segment").agg(F.sum("n").alias("taken")).join(hosts, "host").where("taken >= enough")
-    depth = often.agg(F.max("level")).first()[0] or 0  # below it, all segments are wildcards
-    for level in range(1, depth + 1):
-        segment = F.coalesce(F.get("segments", F.lit(level)), F.lit("\0"))  # the mark of a path that has ended
-        at = shapes.withColumn("segment", segment)
-        taken = at.groupBy("host", "template", "segment").agg(F.sum("n").alias("taken")).join(hosts, "host")
-        taken = stage_table(taken.select("host", "template", "segment", (F.col("taken") >= F.col("enough")).alias("frequent")), "path_shapes")
-        step = F.when(F.col("segment") == "\0", "").otherwise(
-            F.concat(F.lit("/"), F.when(F.col("frequent") & ~F.col("segment").contains("0"), F.col("segment")).otherwise("*"))
-        )
-        shapes = stage_table(
-            at.join(taken, ["host", "template", "segment"]).withColumn("template", F.concat("template", step)).drop("segment", "frequent"),
-            "path_shapes",
-        )
-    shapes = shapes.withColumn("template", F.concat("template", F.repeat(F.lit("/*"), F.size("segments") - 1 - depth)))
     return shapes.select("host", "shape", "template").join(_purities(shapes), ["host", "template"])
 
 
@@ -94,18 +93,20 @@ def _purities(shapes: DataFrame) -> DataFrame:
     branches = stage_table(branches.join(below, ["host", "first"]), "path_branches")
     known = branches.where("labelled > 0")
 
-    def merged(*key: str, name: str) -> DataFrame:
-        return stage_table(known.groupBy(*key).agg(*[F.sum(c).alias(f"{name}_{c}") for c in ("n", "bad", "labelled")]), "path_branches")
+    def merged(rows: DataFrame, *key: str, name: str) -> DataFrame:
+        return stage_table(rows.groupBy(*key).agg(*[F.sum(c).alias(f"{name}_{c}") for c in ("n", "bad", "labelled")]), "path_branches")
 
-    groups, structures = merged("host", "siblings", "mostly_bad", name="all"), merged("host", "siblings", "below", name="like")
+    kind = ["host", "siblings", "mostly_bad"]
     rate = F.col("all_bad") / F.col("all_labelled")
-    error = F.sqrt(F.try_divide(rate * (1 - rate), F.col("labelled")))
-    alike = F.coalesce(F.abs(F.try_divide("bad", "labelled") - rate) <= SAME_RATE * error, F.lit(False))
+    error = F.sqrt(rate * (1 - rate) / F.col("labelled"))
+    alike = known.join(merged(known, *kind, name="all"), kind).where(F.abs(F.col("bad") / F.col("labelled") - rate) <= SAME_RATE * error)
+    alike = stage_table(alike.select("host", "template", *kind[1:], "n", "bad", "labelled"), "path_branches")
+    together = alike.select("host", "template", *kind[1:]).join(merged(alike, *kind, name="all"), kind).drop(*kind[1:])
+    structures = merged(known, "host", "siblings", "below", name="like")
     n, bad, labelled = (
-        F.when(alike, F.col(f"all_{c}")).when(F.col("labelled") == 0, F.coalesce(f"like_{c}", F.lit(0)) + F.col(c)).otherwise(F.col(c))
-        for c in ("n", "bad", "labelled")
+        F.when(F.col("labelled") == 0, F.coalesce(f"like_{c}", F.lit(0)) + F.col(c)).otherwise(F.coalesce(f"all_{c}", c)) for c in ("n", "bad", "labelled")
     )
-    found = branches.join(groups, ["host", "siblings", "mostly_bad"], "left").join(structures, ["host", "siblings", "below"], "left")
+    found = branches.join(together, ["host", "template"], "left").join(structures, ["host", "siblings", "below"], "left")
     return found.select("host", "template", n.alias("n"), bad.alias("bad"), labelled.alias("labelled"), ((bad + 1) / (labelled + 2)).alias("purity"))
 
 

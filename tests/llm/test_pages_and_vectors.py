@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import hashlib
+import random
+import re
+from collections import Counter
 
 import numpy as np
 
 from listingmesh.llm.embedding_duplicates import near_duplicate_vectors
-from listingmesh.llm.url_templates import judge_urls
+from listingmesh.llm.url_templates import judge_urls, path_templates
 from listingmesh.llm.warc import captures, read_warc, write_warc
 
 
@@ -70,6 +73,34 @@ def test_deep_branches_are_judged_apart(spark):
     assert (got[0].verdict, got[20].verdict) == ("block", "allow")
 
 
+def test_templates_equal_plain_python(spark):
+    """Made-up paths, some of them 1,000 segments deep, as a crawler trap has them."""
+    draw = random.Random(7)
+    paths = ["".join("/" + draw.choice(("en", "fr", "a1", "", f"s{draw.randrange(60)}x", "news")) for _ in range(draw.randrange(6))) for _ in range(900)]
+    paths += ["/trap" + "/calendar/next" * 500 + f"/{k}" for k in range(60)]
+    urls = [(draw.choice(("a.com", "b.com")), path, None) for path in paths]
+    shapes = [(host, re.sub("[0-9]+", "0", path)) for host, path, _ in urls]
+    size, taken = Counter(host for host, _ in shapes), Counter((h, *at) for h, shape in shapes for at in enumerate(shape.split("/")))
+
+    def template(host: str, shape: str) -> str:
+        literal = [s if "0" not in s and taken[host, k, s] >= 0.05 * size[host] else "*" for k, s in enumerate(shape.split("/"))]
+        return "/".join(["", *literal[1:]])
+
+    found = path_templates(spark.createDataFrame(urls, "host string, path string, blocked boolean")).collect()
+    assert {(r.host, r.shape): r.template for r in found} == {key: template(*key) for key in shapes} and len(found) == len(set(shapes))
+
+
+def test_only_alike_branches_are_merged(spark):
+    def counts(**blocked: int) -> dict[str, tuple[int, int]]:
+        urls = [("a.com", f"/{name}/{k}", k < bad) for name, bad in blocked.items() for k in range(40)]
+        found = path_templates(spark.createDataFrame(urls, "host string, path string, blocked boolean")).collect()
+        return {r.template: (r.bad, r.labelled) for r in found}
+
+    assert counts(aa=38, bb=37, cc=1) == {"/aa/*": (75, 80), "/bb/*": (75, 80), "/cc/*": (1, 40)}
+    found = counts(aa=38, bb=36, cc=22)
+    assert found == {"/aa/*": (38, 40), "/bb/*": (36, 40), "/cc/*": (22, 40)}  # /bb is like the whole, which the others aren't
+
+
 def test_vector_links_equal_brute_force(spark):
     draw = np.random.default_rng(2)
     centres = draw.normal(size=(20, 16))
