@@ -22,7 +22,6 @@ from listingmesh.llm.text import in_small_batches
 
 TRAINING_ROWS = 6_000
 """Labelled documents that the model is fitted on, at most."""
-MAX_FEATURES = 5_000
 THRESHOLD = 0.3
 
 _END = b"\1"
@@ -71,7 +70,7 @@ def fit_toxicity(texts: list[bytes], labels: list[int], steps: int = 400) -> tup
         expected = share * (toxic[feature] + clean[feature])
         return (toxic[feature] - expected) / expected**0.5
 
-    chosen = sorted((f for f in toxic if excess(f) > 3), key=lambda f: (-excess(f), f))[:MAX_FEATURES]
+    chosen = sorted((f for f in toxic if excess(f) > 3), key=lambda f: (-excess(f), f))
     column = {f: k for k, f in enumerate(chosen)}
     sentence, owner, rows, columns = -1, [], [], []
     for number, text in enumerate(texts):
@@ -141,7 +140,7 @@ def _score(weights: dict[bytes, float], bias: float) -> Callable[[Iterator[pa.Re
     return run
 
 
-_ENDS = bytes(1 if chr(b) in ".!?\n" else b for b in range(256))
+_ENDS = bytes(1 if chr(b) in ".!?\n" else 32 if b == 1 else b for b in range(256))
 _FOUND = pa.list_(pa.struct([("sentence", pa.int32()), ("text", pa.string()), ("probability", pa.float64())]))
 
 

@@ -165,6 +165,18 @@ def test_models_judge_unseen_documents(spark):
     assert toxicity(docs, known.limit(0)).count() == line_quality(docs, known.limit(0)).count() == len(rows) + 3
 
 
+def test_models_read_control_characters(spark):
+    """Made-up texts with NUL and U+0001, alone and inside words."""
+    good, bad = "some words that nobody minds. And more of them.", "fine words here. you are vile. the end"
+    docs = spark.createDataFrame([(k, bad if k % 2 else good) for k in range(60)] + [
+        (100, "a \0 b\n\0\n\0\0 c\0d"), (101, "\0"), (102, "one \1 two\1three. \1. you are vile. b"),
+    ], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, (k + 1) % 2, k % 2) for k in range(60)], "doc_id long, quality int, toxic int")
+    assert line_quality(docs, labels).count() == 63
+    found = {r.doc_id: r.toxic_sentences for r in toxicity(docs, labels).collect()}
+    assert [s.text for s in found[102]] == ["you are vile"] and found[100] == found[101] == []
+
+
 def test_stars_keep_components_with_one_pair_a_node():
     draw = random.Random(4)
     for size in (0, 1, 30, 400):
