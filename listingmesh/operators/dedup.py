@@ -41,7 +41,7 @@ _INTEGER_DIGITS = {"tinyint": 3, "smallint": 5, "int": 10, "bigint": 20}
 _INTEGER_OFFSET = {"tinyint": 2**7 + 1, "smallint": 2**15 + 1, "int": 2**31 + 1, "bigint": 2**63 + 1}
 
 
-def _order_key(df: DataFrame, col: str) -> Column | None:
+def order_code(df: DataFrame, col: str) -> Column | None:
     """One decimal(38,0) that orders like a struct of integer fields, or None when none fits.
 
     Fields are shifted to non-negative numbers (NULL lowest, as in struct ordering) and laid side
@@ -71,7 +71,7 @@ def keep_latest_per_key(df: DataFrame, keys: list[str], rid: Column, keep: str =
     """
     agg = F.max if keep == "last" else F.min
     with_rid = df.withColumn(_RID, rid)
-    code = _order_key(with_rid, _RID)
+    code = order_code(with_rid, _RID)
     if code is not None:
         with_rid = with_rid.withColumn(_RID, code)
     winners = with_rid.groupBy(*keys).agg(agg(_RID).alias(_RID))

@@ -22,7 +22,7 @@ grow with the data.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
 from itertools import combinations, count
 
@@ -60,21 +60,27 @@ FIELDS: dict[str, Callable[[], Column]] = {
 }
 
 TOLERANCE = 1e-10
-_EPS = 1e-9
+RANDOM_STARTS = 5
+LEAST_GAIN = 20.0
+"""Log-likelihood that a second class must gain over all pairs to count as one."""
+_EPS = 1e-12
+
+
+def agreement_keys(values: Mapping[str, Column], record: Column) -> list[Column]:
+    """One comparison key per value, which must be text; a missing (NULL) value becomes a key no other row has."""
+    return [
+        F.when(value.isNull(), F.struct(F.lit(True).alias("missing"), record.alias("value")))
+        .otherwise(F.struct(F.lit(False).alias("missing"), value.alias("value"))).alias(name)
+        for name, value in values.items()
+    ]
 
 
 def comparison_keys(listings: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> DataFrame:
     """Block key plus one comparison key per field; a missing value becomes a key no other row has."""
     block = match_key(F.col("location"))
     record = F.concat_ws(":", F.col("source"), F.col("source_key").cast("string"))
-    keys = {}
-    for name in fields:
-        value = FIELDS[name]()
-        keys[name] = F.when(value.isNull(), F.struct(F.lit(True).alias("missing"), record.alias("value"))).otherwise(
-            F.struct(F.lit(False).alias("missing"), value.alias("value"))
-        )
     located = block.isNotNull() & ~block.isin(*_TEXT_MISSING)
-    return listings.filter(located).select(block.alias(BLOCK), *[keys[n].alias(n) for n in fields])
+    return listings.filter(located).select(block.alias(BLOCK), *agreement_keys({name: FIELDS[name]() for name in fields}, record))
 
 
 def agreement_at_least(keys: DataFrame, fields: Sequence[str]) -> dict[frozenset[str], int]:
@@ -108,58 +114,94 @@ def exact_pattern_counts(at_least: dict[frozenset[str], int], fields: Sequence[s
     return exact
 
 
+def _pattern_logs(patterns: np.ndarray, rates: np.ndarray) -> np.ndarray:
+    """Log-probability of each agreement pattern if fields agree independently at the given rates."""
+    return patterns @ np.log(rates) + (1 - patterns) @ np.log1p(-rates)
+
+
+def _em_step(patterns: np.ndarray, shares: np.ndarray, rates: np.ndarray) -> tuple[np.ndarray, float]:
+    """New rates (match share, m, u) and the log-likelihood a pair of those given."""
+    k = patterns.shape[1]
+    log_m = _pattern_logs(patterns, rates[1 : k + 1]) + np.log(rates[0])
+    log_u = _pattern_logs(patterns, rates[k + 1 :]) + np.log1p(-rates[0])
+    both = np.logaddexp(log_m, log_u)
+    matched = shares * np.exp(log_m - both)
+    p, unmatched = matched.sum(), shares - matched
+    new = np.concatenate([[p], patterns.T @ matched / max(p, _EPS), patterns.T @ unmatched / max(1 - p, _EPS)])
+    return np.clip(new, _EPS, 1 - _EPS), float(shares @ both)
+
+
+def _climb(patterns: np.ndarray, shares: np.ndarray, rates: np.ndarray, tolerance: float) -> tuple[float, np.ndarray, int]:
+    """Expectation-maximisation with extrapolated steps, until nothing moves or the likelihood no longer rises."""
+    def odds(x: np.ndarray) -> np.ndarray:
+        return np.log(x) - np.log1p(-x)
+
+    best = -np.inf
+    for iteration in count(1):
+        once, height = _em_step(patterns, shares, rates)
+        twice, _ = _em_step(patterns, shares, once)
+        if np.abs(once - rates).max() < tolerance or height - best <= 1e-15 * abs(height):
+            return height, once, iteration
+        best = height
+        step, bend = odds(once) - odds(rates), odds(twice) - 2 * odds(once) + odds(rates)
+        length = max(1.0, np.sqrt((step @ step) / max(bend @ bend, 1e-300)))
+        ahead = np.clip(odds(rates) + 2 * length * step + length**2 * bend, odds(_EPS), -odds(_EPS))
+        ahead, _ = _em_step(patterns, shares, 1 / (1 + np.exp(-ahead)))
+        rates = ahead if _em_step(patterns, shares, ahead)[1] >= _em_step(patterns, shares, twice)[1] else twice
+
+
 def fit_fellegi_sunter(patterns: np.ndarray, counts: np.ndarray, tolerance: float = TOLERANCE) -> tuple[float, np.ndarray, np.ndarray, int]:
-    """EM for the two-class Fellegi-Sunter model on agreement-pattern counts.
+    """Maximum-likelihood fit of the two-class Fellegi-Sunter model to agreement-pattern counts.
 
     ``patterns`` is (P, k) of 0/1, ``counts`` the number of pairs with each pattern. Returns the
-    match share p, m and u per field, and the iterations used. u starts at each field's agreement
-    rate over all pairs (nearly all pairs are non-matches), m at 0.9, p at 0.01. Iterates until no
-    parameter changes by ``tolerance`` or more, which takes long where the two classes overlap.
+    match share p, m and u per field, and the iterations used. Matches are the class that agrees more
+    often on the first field. The best of several starts is taken: the usual one (u at each field's
+    agreement rate, m at 0.9, p at 0.01) and some random ones.
     """
-    counts = counts.astype("float64")
-    total = counts.sum()
-    if total <= 0:
+    shares = counts.astype("float64") / max(counts.sum(), 1)
+    if not counts.any():
         raise ValueError("no candidate pairs to learn from")
-    u = np.clip((patterns * counts[:, None]).sum(axis=0) / total, _EPS, 1 - _EPS)
-    m = np.full(patterns.shape[1], 0.9)
-    p = 0.01
-    for iteration in count(1):
-        log_m = patterns @ np.log(m) + (1 - patterns) @ np.log1p(-m) + np.log(p)
-        log_u = patterns @ np.log(u) + (1 - patterns) @ np.log1p(-u) + np.log1p(-p)
-        g = 1.0 / (1.0 + np.exp(np.clip(log_u - log_m, -700, 700)))
-        matched = counts * g
-        unmatched = counts - matched
-        new_p = float(np.clip(matched.sum() / total, _EPS, 1 - _EPS))
-        new_m = np.clip((patterns * matched[:, None]).sum(axis=0) / max(matched.sum(), _EPS), _EPS, 1 - _EPS)
-        new_u = np.clip((patterns * unmatched[:, None]).sum(axis=0) / max(unmatched.sum(), _EPS), _EPS, 1 - _EPS)
-        change = max(abs(new_p - p), float(np.abs(new_m - m).max()), float(np.abs(new_u - u).max()))
-        p, m, u = new_p, new_m, new_u
-        if change < tolerance:
-            return p, m, u, iteration
+    k, rng = patterns.shape[1], np.random.default_rng(0)
+    starts = [np.concatenate([[0.01], np.full(k, 0.9), np.clip(patterns.T @ shares, _EPS, 1 - _EPS)])]
+    starts += [rng.uniform(0.05, 0.95, 2 * k + 1) for _ in range(RANDOM_STARTS)]
+    _, rates, iterations = max((_climb(patterns, shares, start, tolerance) for start in starts), key=lambda found: found[0])
+    p, m, u = float(rates[0]), rates[1 : k + 1], rates[k + 1 :]
+    return (p, m, u, iterations) if m[0] >= u[0] else (1 - p, u, m, iterations)
+
+
+def has_two_classes(patterns: np.ndarray, counts: np.ndarray, p: float, m: np.ndarray, u: np.ndarray) -> bool:
+    """Whether a fit explains the counts better than one class whose fields agree independently.
+
+    If not, p, m and u are one of many equally good answers and say nothing about duplicates.
+    """
+    rate = np.clip(patterns.T @ counts / max(counts.sum(), 1), _EPS, 1 - _EPS)
+    two = np.logaddexp(_pattern_logs(patterns, m) + np.log(p), _pattern_logs(patterns, u) + np.log1p(-p))
+    return bool(counts @ (two - _pattern_logs(patterns, rate)) > LEAST_GAIN)
 
 
 def match_posterior(patterns: np.ndarray, p: float, m: np.ndarray, u: np.ndarray) -> np.ndarray:
     """Probability that a pair with each agreement pattern is a duplicate."""
-    log_m = patterns @ np.log(m) + (1 - patterns) @ np.log1p(-m) + np.log(p)
-    log_u = patterns @ np.log(u) + (1 - patterns) @ np.log1p(-u) + np.log1p(-p)
-    return 1.0 / (1.0 + np.exp(np.clip(log_u - log_m, -700, 700)))
+    against = _pattern_logs(patterns, u) + np.log1p(-p) - _pattern_logs(patterns, m) - np.log(p)
+    return 1.0 / (1.0 + np.exp(np.clip(against, -700, 700)))
+
+
+def pattern_table(at_least: dict[frozenset[str], int], fields: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Agreement patterns as rows of 0/1, and the number of pairs with exactly each."""
+    exact = exact_pattern_counts(at_least, fields)
+    return np.array([[f in s for f in fields] for s in exact], dtype="float64"), np.array(list(exact.values()), dtype="float64")
 
 
 def learn_weights(listings: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> tuple[list[str], float, np.ndarray, np.ndarray, int, dict]:
     """Fits the model on listings in the shared schema; returns fields, p, m, u, iterations, counts."""
     fields = list(fields)
     at_least = agreement_at_least(comparison_keys(listings, fields), fields)
-    exact = exact_pattern_counts(at_least, fields)
-    order = list(exact)
-    patterns = np.array([[1 if f in s else 0 for f in fields] for s in order], dtype="float64")
-    counts = np.array([exact[s] for s in order], dtype="float64")
-    p, m, u, iterations = fit_fellegi_sunter(patterns, counts)
+    p, m, u, iterations = fit_fellegi_sunter(*pattern_table(at_least, fields))
     return fields, p, m, u, iterations, at_least
 
 
 WEIGHTS_SCHEMA = (
     "field string, m_probability double, u_probability double, agree_weight double, disagree_weight double, "
-    "agreeing_pairs decimal(38,0), candidate_pairs decimal(38,0), match_share double, iterations int"
+    "agreeing_pairs decimal(38,0), candidate_pairs decimal(38,0), match_share double, iterations int, has_two_classes boolean"
 )
 
 
@@ -168,15 +210,22 @@ def learned_match_weights(listings: DataFrame, fields: Sequence[str] = tuple(FIE
 
     A pair's match weight is the sum over fields of agree_weight (field agrees) or
     disagree_weight (it does not); pairs whose weight exceeds log2((1 - p) / p), p the learned
-    match share, are more likely duplicates than not.
+    match share, are more likely duplicates than not. has_two_classes is false if the pairs look like one
+    class, so that the weights mean nothing. Without pairs there are no rows.
     """
-    fields, p, m, u, iterations, at_least = learn_weights(listings, fields)
+    spark, fields = listings.sparkSession, list(fields)
+    at_least = agreement_at_least(comparison_keys(listings, fields), fields)
     candidates = at_least[frozenset()]
+    if not candidates:
+        return spark.createDataFrame([], WEIGHTS_SCHEMA)
+    table = pattern_table(at_least, fields)
+    p, m, u, iterations = fit_fellegi_sunter(*table)
+    two = has_two_classes(*table, p, m, u)
     rows = [
         (
             f, float(m[i]), float(u[i]), float(np.log2(m[i] / u[i])), float(np.log2((1 - m[i]) / (1 - u[i]))),
-            Decimal(at_least[frozenset([f])]), Decimal(candidates), float(p), int(iterations),
+            Decimal(at_least[frozenset([f])]), Decimal(candidates), float(p), int(iterations), two,
         )
         for i, f in enumerate(fields)
     ]
-    return listings.sparkSession.createDataFrame(rows, WEIGHTS_SCHEMA)
+    return spark.createDataFrame(rows, WEIGHTS_SCHEMA)

@@ -73,11 +73,30 @@ def test_em_goes_on_until_overlapping_classes_are_fitted():
     p, m, u = 0.3, np.array([0.7, 0.65, 0.6, 0.75, 0.7]), np.array([0.4, 0.35, 0.3, 0.45, 0.3])
     patterns = np.array(list(product([0, 1], repeat=5)), dtype="float64")
     like_m, like_u = (np.prod(np.where(patterns == 1, x, 1 - x), axis=1) for x in (m, u))
-    got_p, got_m, got_u, iterations = LM.fit_fellegi_sunter(patterns, 1e7 * (p * like_m + (1 - p) * like_u))
-    assert iterations > 500
+    got_p, got_m, got_u, _ = LM.fit_fellegi_sunter(patterns, 1e7 * (p * like_m + (1 - p) * like_u))
     assert max(abs(got_p - p), np.abs(got_m - m).max(), np.abs(got_u - u).max()) < 1e-4
 
 
+@pytest.mark.parametrize("counts", ["one class", "all agree", "none agree", "one pair", "even"])
+def test_fit_ends_without_two_classes(counts):
+    patterns = np.array(list(product([0, 1], repeat=7)), dtype="float64")
+    rates = np.array([0.01, 0.3, 0.5, 0.2, 0.05, 0.9, 0.4])
+    number = {
+        "one class": 1e12 * np.prod(np.where(patterns == 1, rates, 1 - rates), axis=1),
+        "all agree": 1e6 * (patterns.sum(axis=1) == 7), "none agree": 1e6 * (patterns.sum(axis=1) == 0),
+        "one pair": 1.0 * (np.arange(128) == 37), "even": np.full(128, 1e9),
+    }[counts]
+    p, m, u, _ = LM.fit_fellegi_sunter(patterns, number)
+    assert not LM.has_two_classes(patterns, number, p, m, u)
+    assert np.isfinite([p, *m, *u]).all()
+
+
+def test_no_pairs_give_no_weights(spark, sf001):
+    listings = jobs.global_listings(spark, sf001)
+    assert LM.learned_match_weights(listings.limit(0)).collect() == []
+    assert LM.learned_match_weights(listings.limit(1)).collect() == []
+
+
 def _made_up_listings(seed: int, n: int = 400, copies: int = 60):
     """Invented listings in the shared schema with planted duplicates (same id = same listing)."""
     rng = random.Random(seed)
