@@ -350,6 +350,13 @@ def learned_match_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return learned_match_weights(all_listings(spark, tables_dir))
 
 
+def dedup_listings_learned(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All listings without duplicates, by weights learned from which fields duplicates share."""
+    from listingmesh.plans.learned_dedup import dedup_learned
+
+    return dedup_learned(flats(spark, tables_dir))
+
+
 # --- saved searches -------------------------------------------------------------------------
 
 from listingmesh.plans import saved_searches as SS
