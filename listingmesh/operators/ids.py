@@ -62,15 +62,16 @@ def assign_row_ids(
     order_col: str,
     id_col: str,
     bounds: list | None = None,
+    then_by: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Add ``id_col`` = rank of ``order_col`` (unique, non-NULL), 1..N with no gaps."""
+    """Add ``id_col`` = rank of ``order_col`` (non-NULL), 1..N with no gaps. ``then_by`` orders its equal values."""
     if bounds is None:
         bounds = range_bounds(df, order_col)
     bucketed = df.withColumn(_BUCKET, _bucket_expr(F.col(order_col), bounds))
     counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_BUCKET, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET))
-    rank = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order_col))
+    rank = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order_col, *then_by))
     ranked = bucketed.join(F.broadcast(offsets), _BUCKET).withColumn(id_col, (F.col(_OFFSET) + rank).cast("bigint"))
     return ranked.drop(_BUCKET, _OFFSET)
 

@@ -501,3 +501,18 @@ def locality_price_comparison(spark: SparkSession, tables_dir: str) -> DataFrame
 def remote_price_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """When each remote listing had which price."""
     return EN.price_history(R.ingest_payloads(payloads(spark, tables_dir)))
+
+
+def misread_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings whose price was read in the wrong unit, by their area and rate."""
+    return EN.misread_prices(flats(spark, tables_dir))
+
+
+# --- keys that outlive a load ----------------------------------------------------------------
+
+
+def stable_dimension_keys(spark: SparkSession, tables_dir: str, register: str | None = None) -> DataFrame:
+    """Keys of newly delivered remote listings in the loaded source-2 dimensions; ``register`` keeps them for later loads."""
+    from listingmesh.plans.key_register import keys_of_deliveries
+
+    return keys_of_deliveries(spark, register or fresh_output_dir(spark, "key_register"), s2(spark, tables_dir), payloads(spark, tables_dir))
