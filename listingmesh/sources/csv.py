@@ -79,9 +79,10 @@ def with_file_position(df: DataFrame, col: str = "row_pos") -> DataFrame:
 
 
 def _by_file():
+    """Files in the order they were written in: by the number in their names, which may outgrow its padding."""
     from pyspark.sql import Window
 
-    return Window.orderBy("__file")
+    return Window.orderBy(F.regexp_extract("__file", r"^part-(\d+)", 1).try_cast("bigint"), "__file")
 
 
 def null_missing_tokens(df: DataFrame, cols: list[str]) -> DataFrame:

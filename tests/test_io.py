@@ -38,6 +38,13 @@ def test_missing_tokens_and_quotes(spark):
     assert got == {1: ('say "hi"', None), 2: ("two\nlines", None), 3: ("  padded  ", "₹ 5 L"), 4: (None, None)}
 
 
+def test_part_files_are_ordered_by_number(spark):
+    names = ["part-00002-x.csv", "part-10001-x.csv", "part-100000-x.csv", "part-99999-x.csv"]
+    files = spark.createDataFrame([(name,) for name in names], "__file string")
+    ranked = files.select("__file", F.dense_rank().over(CSV._by_file()).alias("n")).collect()
+    assert [r[0] for r in sorted(ranked, key=lambda r: r.n)] == [names[0], names[1], names[3], names[2]]
+
+
 def test_export_normalised_csv_round_trip(spark, odd_dir):
     got = jobs.export_normalised_csv(spark, odd_dir)
     want = N.normalise_snowflake(jobs.s2(spark, odd_dir))["properties"].select(*got.columns)

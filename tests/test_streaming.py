@@ -69,3 +69,16 @@ def test_latest_never_takes_an_older_fetch(spark, sf01, isolated_output):
     newest = keyed.groupBy("name_key", "location_key").agg(F.max("fetched_at").alias("m"))
     joined = got.join(newest, ["name_key", "location_key"])
     assert joined.filter(F.col("fetched_at") != F.col("m")).count() == 0
+
+
+def test_latest_versions_in_any_order_and_after_a_restart(spark, sf01, isolated_output, tmp_path):
+    """Payloads arrive from the last to the first, in two runs of the stream."""
+    payloads = jobs.payloads(spark, sf01)
+    landed, half = str(tmp_path / "landed"), payloads.approxQuantile("payload_id", [0.5], 0.0)[0]
+    for part in (payloads.where(F.col("payload_id") > half), payloads.where(F.col("payload_id") <= half)):
+        part.repartition(3).write.mode("append").parquet(landed)
+        versions = ST.latest_stream(spark, landed)
+    want = ST.latest_per_key(jobs.ingest_remote_payloads(spark, sf01))
+    _same(ST.read_latest(spark, versions), want)
+    _same(ST.read_latest(spark, ST.latest_stream(spark, landed)), want)
+    assert spark.read.parquet(versions).select(ST.BATCH_COL).distinct().count() == 2
