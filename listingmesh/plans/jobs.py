@@ -516,3 +516,12 @@ def stable_dimension_keys(spark: SparkSession, tables_dir: str, register: str |
     from listingmesh.plans.key_register import keys_of_deliveries
 
     return keys_of_deliveries(spark, register or fresh_output_dir(spark, "key_register"), s2(spark, tables_dir), payloads(spark, tables_dir))
+
+
+def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of the flat listings determine others, to choose keys and dimension tables by."""
+    from listingmesh.plans.dependencies import column_dependencies as dependencies
+
+    named = {"listings_s2": s2(spark, tables_dir), "listings_s3": s3(spark, tables_dir)}
+    found = [dependencies(flat.drop("row_ord"), name) for name, flat in named.items()]
+    return found[0].unionByName(found[1])
