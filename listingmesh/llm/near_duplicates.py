@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.grouping import common_members, similar_pairs
-from listingmesh.llm.text import WordCodes, in_small_batches, shingle_set
+from listingmesh.llm.text import WordCodes, in_small_batches, shingle_set, then_free
 from listingmesh.operators.components import connected_components
 from listingmesh.session import stage_table
 
@@ -133,7 +133,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     named = in_small_batches(docs).select("doc_id", F.col("text").cast("binary").alias("text"))
     id_type = docs.schema["doc_id"].dataType.simpleString()
     sketches = stage_table(
-        named.mapInArrow(_sketches, f"doc_id {id_type}, n_shingles bigint, fingerprint binary, registers binary"), "sketches"
+        named.mapInArrow(then_free(_sketches), f"doc_id {id_type}, n_shingles bigint, fingerprint binary, registers binary"), "sketches"
     )
     known = sketches.where("doc_id is not null and fingerprint is not null")
     sets = stage_table(
@@ -180,7 +180,7 @@ def _links(sets: DataFrame, texts: DataFrame) -> DataFrame:
     few = involved.count() <= BROADCAST_ROWS
     shingles = stage_table(
         texts.join(F.broadcast(ids) if few else ids, "doc_id", "left_semi").select("text")
-        .mapInArrow(_shingles, "fingerprint binary, shingles array<bigint>")
+        .mapInArrow(then_free(_shingles), "fingerprint binary, shingles array<bigint>")
         .join(involved.select("node", "fingerprint"), "fingerprint").select("node", "shingles"),
         "shingles",
     )
@@ -213,7 +213,7 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, shingles: DataFrame) -> DataFr
     def side(name: str) -> DataFrame:
         return sets.select(F.col("node").alias(name), F.col("registers").alias(f"registers_{name}"), F.col("size").alias(f"size_{name}"))
 
-    likely = stage_table(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(_likely, "a bigint, b bigint"), "pairs")
+    likely = stage_table(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(then_free(_likely), "a bigint, b bigint"), "pairs")
     both = likely.join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("shingles_a")), "a").join(
         shingles.select(F.col("node").alias("b"), F.col("shingles").alias("shingles_b")), "b"
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -104,11 +106,21 @@ def shingle_set(text: bytes | None, codes: WordCodes, width: int = SHINGLE_WORDS
     return np.unique(spread_bits(hashes))
 
 
+def then_free(run: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """``run``, which gives back the memory of its batches at the end: the process waits for further tasks beside others."""
+
+    def freeing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from run(batches)
+        pa.default_memory_pool().release_unused()
+
+    return freeing
+
+
 def in_small_batches(docs: DataFrame) -> DataFrame:
     """``docs``, after telling its session to hand rows to Python a few megabytes at a time.
 
     Documents are long rows: the usual ten thousand of them would fill a worker's memory.
     """
     docs.sparkSession.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "2000")
-    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(8 << 20))
+    docs.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(4 << 20))
     return docs

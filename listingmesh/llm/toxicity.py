@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from listingmesh.llm.labelled import labelled_sample
-from listingmesh.llm.text import in_small_batches
+from listingmesh.llm.text import in_small_batches, then_free
 
 TRAINING_ROWS = 6_000
 """Labelled documents that the model is fitted on, at most."""
@@ -170,4 +170,4 @@ def without_toxic(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS)
             texts = ((t.as_py() or "").encode("utf-8", "surrogatepass") for t in batch.column("text"))
             yield batch.filter(pa.array([document_score(judge_sentences(t, words, bias)[1]) < THRESHOLD for t in texts], pa.bool_()))
 
-    return in_small_batches(docs).mapInArrow(keep, docs.schema)
+    return in_small_batches(docs).mapInArrow(then_free(keep), docs.schema)
