@@ -191,14 +191,6 @@ def pattern_table(at_least: dict[frozenset[str], int], fields: Sequence[str]) ->
     return np.array([[f in s for f in fields] for s in exact], dtype="float64"), np.array(list(exact.values()), dtype="float64")
 
 
-def learn_weights(listings: DataFrame, fields: Sequence[str] = tuple(FIELDS)) -> tuple[list[str], float, np.ndarray, np.ndarray, int, dict]:
-    """Fits the model on listings in the shared schema; returns fields, p, m, u, iterations, counts."""
-    fields = list(fields)
-    at_least = agreement_at_least(comparison_keys(listings, fields), fields)
-    p, m, u, iterations = fit_fellegi_sunter(*pattern_table(at_least, fields))
-    return fields, p, m, u, iterations, at_least
-
-
 WEIGHTS_SCHEMA = (
     "field string, m_probability double, u_probability double, agree_weight double, disagree_weight double, "
     "agreeing_pairs decimal(38,0), candidate_pairs decimal(38,0), match_share double, iterations int, has_two_classes boolean"

@@ -140,7 +140,8 @@ _SCHEMA = (
 def test_learned_weights_classify_held_out_pairs(spark):
     cols = [c.split()[0] for c in _SCHEMA.split(", ")]
     train = spark.createDataFrame([tuple(r[c] for c in cols) for r in _made_up_listings(1)], _SCHEMA)
-    fields, p, m, u, _, _ = LM.learn_weights(train)
+    fields = list(LM.FIELDS)
+    p, m, u, _ = LM.fit_fellegi_sunter(*LM.pattern_table(LM.agreement_at_least(LM.comparison_keys(train, fields), fields), fields))
     test_rows = _made_up_listings(2)
     keyed = LM.comparison_keys(
         spark.createDataFrame([tuple(r[c] for c in cols) for r in test_rows], _SCHEMA), fields
