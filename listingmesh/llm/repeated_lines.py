@@ -221,7 +221,7 @@ def without_repeated_lines(docs: DataFrame) -> DataFrame:
     0.75 or more. A line goes if any earlier one, by doc_id (NULL first) and line, is similar to it.
     Lines without words always stay. Rows that are equal in doc_id and text count as one document and
     are treated alike. A text that loses all lines becomes empty; a NULL text stays NULL. All rows
-    and columns are kept.
+    and columns are kept. An empty table stays empty.
     """
     key = {"__id": F.col("doc_id"), "__row": F.xxhash64("text")}
     removed = repeated_lines(docs.select("doc_id", F.xxhash64("text").alias("row"), "text").where("text is not null"))

@@ -151,6 +151,7 @@ def toxicity(docs: DataFrame, labels: DataFrame, rows: int = TRAINING_ROWS) -> D
     and applied to every whole text. score is between 0 and 1. toxic_sentences has the number,
     text and probability of each sentence of at least 0.3. NULL, empty and wordless texts score 0.
     Without labels every score is low. Other columns are ignored; equal texts score equally.
+    An empty table gives no rows.
     """
     weights, bias = fit_toxicity(*labelled_sample(docs, labels, "toxic", rows))
     id_type = docs.schema["doc_id"].dataType.simpleString()

@@ -117,6 +117,7 @@ def judge_urls(urls: DataFrame, rules: Sequence[tuple[str, str]], key: str = "pa
     other is blocked if its template's smoothed share of blocked URLs among labelled ones is at
     least 0.9, else allowed. So without labelled URLs like it, a URL is allowed. NULL and text without ``://``
     have an empty host and path and are judged like any other. Other columns are ignored.
+    An empty table gives no rows.
     """
     host, path = host_and_path(F.col("url"))
     rule, verdict = matching_rule(F.col("host"), F.col("path"), rules)

@@ -10,6 +10,8 @@ from collections import Counter
 import numpy as np
 
 from listingmesh.llm.embedding_duplicates import near_duplicate_vectors
+from listingmesh.llm.line_quality import line_quality
+from listingmesh.llm.toxicity import toxicity
 from listingmesh.llm.url_templates import judge_urls, path_templates
 from listingmesh.llm.warc import captures, read_warc, write_warc
 
@@ -123,3 +125,14 @@ def test_vector_links_equal_brute_force(spark):
     assert [got[k].n_links for k in range(601)] == linked.sum(axis=1).tolist()
     assert [got[k].component_id for k in range(601)] == component.tolist()
     assert all(got[k].n_links == 0 and got[k].kept for k in (601, *range(700, 707)))
+
+
+def test_empty_tables_and_clashing_columns(spark):
+    """Further columns with the names of results are ignored."""
+    clash = ", host string, path string, n int, template string, score double, n_links int, component_id int, kept int"
+    urls = spark.createDataFrame([(1, "http://a.com/x", *[None] * 8)], "page_id long, url string" + clash)
+    vectors = spark.createDataFrame([(1, [1.0, 0.0], 0, *[None] * 8)], "vec_id long, embedding array<float>, label int" + clash)
+    docs = spark.createDataFrame([(1, "some words.", *[None] * 8)], "doc_id long, text string" + clash)
+    labels = spark.createDataFrame([(1, 1, 0)], "doc_id long, quality int, toxic int")
+    runs = [(urls, lambda t: judge_urls(t, [])), (vectors, near_duplicate_vectors), (docs, lambda t: toxicity(t, labels)), (docs, lambda t: line_quality(t, labels))]
+    assert [(run(table).count(), run(table.limit(0)).count()) for table, run in runs] == [(1, 0)] * 4
