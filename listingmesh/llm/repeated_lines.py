@@ -6,9 +6,10 @@ filter), so only lines that do are candidates. Their sizes must be close (the le
 enough words must be left to share after those (the positional filter). Those that pass are
 compared word by word.
 
-Lines of ordinary length must share two words of a prefix that is one word longer, which few lines
-do by chance. Long lines have too many pairs of words for that and must share one. A word that
-occurs once in all texts is shared with nothing and proposes nothing.
+A rare word proposes the lines that have it in their prefixes. If the rarest word that two lines
+share is a common one, so are the others, and lines of ordinary length must share two of them in a
+prefix that is one word longer, which few lines do by chance. Long lines have too many pairs of
+words for that and must share one. A word that occurs once in all texts proposes nothing.
 
 Rarity comes from counts of all words, kept by hash in a table of fixed size. Words that share a
 place in it are merely ordered less well: the filters are right for any order that all lines share.
@@ -36,7 +37,10 @@ BROADCAST_ROWS = 1_000_000
 """At most this many node ids (8 bytes each) are broadcast; more are joined by a shuffle."""
 
 PAIRED_SIZE = 64
-"""Lines of up to this many different words are found by pairs of words."""
+"""Lines of up to this many different words are found by pairs of their common words."""
+
+RARE = 64
+"""A word that occurs up to this often proposes lines by itself."""
 
 _PLACES = 1 << 22
 _SLICES = 64
@@ -92,9 +96,9 @@ def _bands(line: np.ndarray, code: np.ndarray, rank: np.ndarray, position: np.nd
     t = SIMILARITY
     spare = size - -(-t.numerator * size // t.denominator)  # words that the line can have for itself
     other = (rank > _ONCE) & (t.denominator * size >= t.numerator * (size + 1))  # smaller sets are similar to equal ones only
-    single = other & (position <= spare) & (t.denominator * size > t.numerator * PAIRED_SIZE)
+    single = other & (position <= spare) & ((rank <= RARE) | (t.denominator * size > t.numerator * PAIRED_SIZE))
     found = [(line[single], code[single], position[single])]
-    paired = other & (position <= spare + 1) & (size <= PAIRED_SIZE)
+    paired = other & (position <= spare + 1) & (size <= PAIRED_SIZE) & (rank > RARE)
     line, code, position = line[paired], code[paired], position[paired]
     for step in range(1, int(position.max(initial=0)) + 1):
         k = np.flatnonzero(line[step:] == line[:-step])
@@ -130,7 +134,7 @@ def _lines(rarity: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
             owner, number = owner[start], number[start]
             limits = np.append(np.append(-1, breaks), len(data))
             begin, end = np.maximum(limits[number] + 1, bounds[owner]).tolist(), np.minimum(limits[number + 1], bounds[owner + 1]).tolist()
-            place = pa.array(owner)
+            place, limits = pa.array(owner), pa.array(np.searchsorted(with_band, np.arange(len(start) + 1)), pa.int32())
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column("doc_id").take(place), batch.column("row").take(place),
@@ -138,12 +142,10 @@ def _lines(rarity: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     pa.array([data[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()),
                     pa.array([xxhash.xxh3_128_digest(code[a : a + n]) for a, n in zip(start.tolist(), size.tolist())], pa.binary()),
                     pa.array(size, pa.int32()),
-                    pa.ListArray.from_arrays(
-                        pa.array(np.searchsorted(with_band, np.arange(len(start) + 1)), pa.int32()),
-                        pa.StructArray.from_arrays([pa.array(band.view(np.int64)), pa.array(position, pa.int32())], ["band", "position"]),
-                    ),
+                    pa.ListArray.from_arrays(limits, pa.array(band.view(np.int64))),
+                    pa.ListArray.from_arrays(limits, pa.array(position, pa.int32())),
                 ],
-                ["doc_id", "row", "line", "text", "words", "size", "bands"],
+                ["doc_id", "row", "line", "text", "words", "size", "band", "position"],
             )
 
     return run
@@ -163,13 +165,14 @@ def _may_be_similar(a: str, b: str) -> Column:
     )
 
 
-def _similar(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Pairs (a, b) of lines that reach the threshold by all of their words."""
+def _similar(pairs: DataFrame, lines: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs (a, b) of ``sets`` (node, id) that reach the threshold by all words of their ``lines`` (id, text)."""
     t = SIMILARITY
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    few = nodes.count() <= BROADCAST_ROWS
+    involved = stage_table(sets.join(nodes, "node").select("id", "node"), "line_words")
+    few = involved.count() <= BROADCAST_ROWS
     words = F.array_distinct(F.filter(F.split(F.translate(F.col("text").cast("string"), _UPPER, _UPPER.lower()), r"[ \t\r\x0B\f]+"), lambda w: w != ""))
-    involved = stage_table(sets.join(F.broadcast(nodes) if few else nodes, "node", "left_semi").select("node", words.alias("set")), "line_words")
+    involved = stage_table(lines.join(F.broadcast(involved) if few else involved, "id").select("node", words.alias("set")), "line_words")
     full = pairs.join(involved.select(F.col("node").alias("a"), F.col("set").alias("set_a")), "a").join(
         involved.select(F.col("node").alias("b"), F.col("set").alias("set_b")), "b"
     )
@@ -199,18 +202,20 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = in_small_batches(docs).select("doc_id", "row", F.col("text").cast("binary").alias("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(texts.select("text")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    lines = stage_table(
-        texts.mapInArrow(_lines(rarity), f"doc_id {id_type}, row bigint, line int, text binary, words binary, size int, bands array<struct<band: bigint, position: int>>"), "lines"
-    )
+    columns = f"doc_id {id_type}, row bigint, line int, text binary, words binary, size int, band array<bigint>, position array<int>"
+    lines = stage_table(texts.mapInArrow(_lines(rarity), columns).withColumn("id", F.monotonically_increasing_id()), "lines")
     place = F.struct("doc_id", "row", "line")
     sets = stage_table(
-        lines.groupBy("words").agg(F.min(place).alias("first"), *[F.first(c).alias(c) for c in ("text", "size", "bands")])
-        .orderBy("first").withColumn("node", F.monotonically_increasing_id()),  # so a lower node is an earlier line
+        lines.groupBy("words").agg(F.min(F.struct("doc_id", "row", "line", "id")).alias("first"))
+        .orderBy("first").select("words", "first", "first.id", F.monotonically_increasing_id().alias("node")),  # so a lower node is an earlier line
         "line_sets",
     )
-    words = sets.select("node", "size", F.inline("bands"))
-    repeated = similar_to_earlier(words, lambda pairs: _similar(pairs, sets), sets.select("node", "text"), _compare, _may_be_similar)
-    kept = stage_table(sets.select("node", "words", F.col("first").alias("kept")).join(repeated, "node", "left_anti").drop("node"), "line_sets")
+    numbers = sets.select("id", "node")
+    bands = stage_table(lines.select("id", "size", "band", "position").where("size(band) > 0").join(numbers, "id").drop("id"), "line_bands")
+    members = bands.select("node", "size", F.inline(F.arrays_zip("band", "position")))
+    details = lines.select("id", "text")
+    repeated = similar_to_earlier(members, lambda pairs: _similar(pairs, details, numbers), details.join(numbers, "id").drop("id"), _compare, _may_be_similar)
+    kept = stage_table(sets.join(repeated, "node", "left_anti").select("words", F.col("first").dropFields("id").alias("kept")), "line_sets")
     return lines.select("doc_id", "row", "line", "words").join(kept, "words", "left").where(~place.eqNullSafe(F.col("kept"))).select("doc_id", "row", "line")
 
 
