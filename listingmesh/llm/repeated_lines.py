@@ -3,8 +3,10 @@
 A line is the set of its lower-cased words. Words are ordered by rarity, rarest first. Two sets
 whose Jaccard similarity reaches the threshold must share words among their first few (the prefix
 filter), so only lines that do are candidates. Their sizes must be close (the length filter), and
-enough words must be left to share after those (the positional filter). Those that pass are
-compared word by word.
+enough words must be left to share after those (the positional filter). A line's signature has a bit
+for each remainder of its words' hashes, set if an odd number of words has it. Two lines differ by at
+least as many words as their signatures differ in bits, which rejects most of those that share a
+rare word by chance. Those that pass are compared word by word.
 
 A rare word proposes the lines that have it in their prefixes. If the rarest word that two lines
 share is a common one, so are the others, and lines of ordinary length must share two of them in a
@@ -142,26 +144,29 @@ def _lines(rarity: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
                     pa.array([data[a:b].tobytes() for a, b in zip(begin, end)], pa.binary()),
                     pa.array([xxhash.xxh3_128_digest(code[a : a + n]) for a, n in zip(start.tolist(), size.tolist())], pa.binary()),
                     pa.array(size, pa.int32()),
+                    pa.array(np.bitwise_xor.reduceat(np.uint64(1) << (code >> np.uint64(58)), start).view(np.int64)),
                     pa.ListArray.from_arrays(limits, pa.array(band.view(np.int64))),
                     pa.ListArray.from_arrays(limits, pa.array(position, pa.int32())),
                 ],
-                ["doc_id", "row", "line", "text", "words", "size", "band", "position"],
+                ["doc_id", "row", "line", "text", "words", "size", "signature", "band", "position"],
             )
 
     return run
 
 
 def _may_be_similar(a: str, b: str) -> Column:
-    """Length filter and positional filter for two lines that share a word of their prefixes.
+    """Length, positional and signature filter for two lines that share a word of their prefixes.
 
     At most the words before it and those after it can be common too.
     """
     t = SIMILARITY
     size_a, size_b, at_a, at_b = (F.col(f"{side}_{c}") for c in ("size", "position") for side in (a, b))
     common = F.least(at_a, at_b) + 1 + F.least(size_a - at_a, size_b - at_b) - 1
+    different = F.bit_count(F.col(f"{a}_signature").bitwiseXOR(F.col(f"{b}_signature")))
     return (
         (t.denominator * size_a >= t.numerator * size_b) & (t.denominator * size_b >= t.numerator * size_a)
         & ((t.numerator + t.denominator) * common >= t.numerator * (size_a + size_b))
+        & ((t.numerator + t.denominator) * different <= (t.denominator - t.numerator) * (size_a + size_b))
     )
 
 
@@ -202,7 +207,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     texts = in_small_batches(docs).select("doc_id", "row", F.col("text").cast("binary").alias("text"))
     rarity = docs.sparkSession.sparkContext.broadcast(word_rarity(texts.select("text")))
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    columns = f"doc_id {id_type}, row bigint, line int, text binary, words binary, size int, band array<bigint>, position array<int>"
+    columns = f"doc_id {id_type}, row bigint, line int, text binary, words binary, size int, signature bigint, band array<bigint>, position array<int>"
     lines = stage_table(texts.mapInArrow(_lines(rarity), columns).withColumn("id", F.monotonically_increasing_id()), "lines")
     place = F.struct("doc_id", "row", "line")
     sets = stage_table(
@@ -211,8 +216,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         "line_sets",
     )
     numbers = sets.select("id", "node")
-    bands = stage_table(lines.select("id", "size", "band", "position").where("size(band) > 0").join(numbers, "id").drop("id"), "line_bands")
-    members = bands.select("node", "size", F.inline(F.arrays_zip("band", "position")))
+    bands = stage_table(lines.select("id", "size", "signature", "band", "position").where("size(band) > 0").join(numbers, "id").drop("id"), "line_bands")
+    members = bands.select("node", "size", "signature", F.inline(F.arrays_zip("band", "position")))
     details = lines.select("id", "text")
     repeated = similar_to_earlier(members, lambda pairs: _similar(pairs, details, numbers), details.join(numbers, "id").drop("id"), _compare, _may_be_similar)
     kept = stage_table(sets.join(repeated, "node", "left_anti").select("words", F.col("first").dropFields("id").alias("kept")), "line_sets")
