@@ -525,3 +525,18 @@ def column_dependencies(spark: SparkSession, tables_dir: str) -> DataFrame:
     named = {"listings_s2": s2(spark, tables_dir), "listings_s3": s3(spark, tables_dir)}
     found = [dependencies(flat.drop("row_ord"), name) for name, flat in named.items()]
     return found[0].unionByName(found[1])
+
+
+def match_source_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which columns of each feed correspond to the shared schema, found from the values of the other feeds' listings."""
+    from listingmesh.plans.column_matching import match_columns
+
+    names = [name for name in L.GLOBAL_NAMES if name != "source"]
+    flat2, flat3 = s2(spark, tables_dir), s3(spark, tables_dir)
+    local2, local3 = (L.without_defaults(flat, spec).select(names) for flat, spec in ((flat2, L.SOURCE_2), (flat3, L.SOURCE_3)))
+    remote = ingest_remote_payloads(spark, tables_dir).select(names)
+    return L.union_sources([
+        match_columns(flat2.drop("row_ord"), local3.unionByName(remote), "listings_s2"),
+        match_columns(flat3.drop("row_ord"), local2.unionByName(remote), "listings_s3"),
+        match_columns(remote, local2.unionByName(local3), "api_payloads"),
+    ])
