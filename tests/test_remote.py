@@ -156,6 +156,13 @@ def test_arrival_lag_with_several_buckets(spark, sf01):
     assert got == expected
 
 
+def test_arrival_lag_continues_its_minima(spark, sf01, capsys):
+    """A frame that reaches to the last row is computed anew for each row, which is quadratic."""
+    jobs.payload_arrival_lag(spark, sf01).explain()
+    plan = capsys.readouterr().out.lower()
+    assert "unboundedpreceding" in plan and "unboundedfollowing" not in plan
+
+
 def test_repeated_payloads_brute_force(spark, sf01):
     rows = _payload_rows(sf01)
     by_body = {}
