@@ -181,3 +181,19 @@ def test_hot_location_is_split_into_bounded_cells(spark):
         F.count(F.lit(1)).alias("n"), F.countDistinct("name_a", "name_b").alias("d")
     ).collect()
     assert [(r["location_key"], r["n"], r["d"]) for r in got] == [("hot road", 600 * 599 // 2, 600 * 599 // 2)]
+
+
+def test_names_that_all_match_give_few_links(spark):
+    """300 made-up names, nearly equal: each cell returns a row per name at most, not its pairs."""
+    from listingmesh.operators.components import connected_components
+    from listingmesh.plans import linkage
+
+    rows = [("hot road", f"green valley tower {i:03d}", (2, i), 1) for i in range(300)]
+    groups = spark.createDataFrame(rows, "location_key string, name_key string, __max_rid struct<rank:int,key:bigint>, __rows bigint")
+    links = linkage.match_links(groups, cell_groups=100)
+    assert 299 <= links.count() <= 6 * 300
+    nodes = connected_components(links, "__rid_a", "__rid_b").collect()
+    assert len(nodes) == 300 and {tuple(r["component"]) for r in nodes} == {(2, 0)}
+    partners = {r["name_key"]: tuple(r["__partner"]) for r in linkage.best_partners(groups, cell_groups=100).collect()}
+    assert len(partners) == 300
+    assert all(partner == (2, 298 if name.endswith("299") else 299) for name, partner in partners.items())
