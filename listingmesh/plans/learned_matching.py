@@ -24,14 +24,16 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from decimal import Decimal
+from functools import reduce
 from itertools import combinations, count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from listingmesh.functions.text import match_key
 from listingmesh.plans.listings import NO_TITLE, NOT_SPECIFIED, UNKNOWN
+from listingmesh.session import stage_table
 
 BLOCK = "__block"
 
@@ -83,22 +85,49 @@ def comparison_keys(listings: DataFrame, fields: Sequence[str] = tuple(FIELDS))
     return listings.filter(located).select(block.alias(BLOCK), *agreement_keys({name: FIELDS[name]() for name in fields}, record))
 
 
-def agreement_at_least(keys: DataFrame, fields: Sequence[str]) -> dict[frozenset[str], int]:
-    """For every set T of fields: candidate pairs (same block) agreeing on at least all of T."""
-    profiles = keys.groupBy(BLOCK, *fields).agg(F.count(F.lit(1)).alias("__w"))
-    sets = [[BLOCK, *subset] for r in range(len(fields) + 1) for subset in combinations(fields, r)]
-    grouped = profiles.groupingSets(sets, BLOCK, *fields).agg(
-        F.sum("__w").alias("__n"), F.grouping_id().alias("__gid")
+def _pairs_led_by(profiles: DataFrame, lead: str, others: Sequence[str], bits: Mapping[str, int]) -> DataFrame:
+    """Pairs (__set, __pairs) that agree on ``lead`` and at least on each set of ``others``.
+
+    Rows with the same block and lead meet in one task, which counts all of these sets without another
+    shuffle. A row that shares its lead with no other agrees with none on more fields either.
+    """
+    group = [BLOCK, lead]
+    combined = profiles.where(F.col(lead).isNotNull()).groupBy(*group, *others).agg(F.sum("__w").alias("__w"))
+    shared = F.sum("__w").over(Window.partitionBy(*group))
+    rows = combined.withColumn("__shared", shared).where("__shared > 1").select(
+        *group, *others, "__w", F.lit(bits[lead]).alias("__set"), F.lit(0).cast("bigint").alias("__values")
     )
+    for field in others:
+        without = F.struct(F.col("__set"), F.col("__values"))
+        agreeing = F.struct((F.col("__set") + bits[field]).alias("__set"), F.xxhash64("__values", field).alias("__values"))
+        both = F.when(F.col(field).isNull(), F.array(without)).otherwise(F.array(without, agreeing))
+        rows = rows.select(*[c for c in rows.columns if c not in ("__set", "__values", field)], F.inline(both))
+    return _pair_counts(rows.groupBy(*group, "__set", "__values").agg(F.sum("__w").alias("__n")))
+
+
+def _pair_counts(groups: DataFrame) -> DataFrame:
     # Exact integer pair counts: n (n - 1) / 2 overflows a long for a block of a few billion rows.
     n = F.col("__n").cast("decimal(38,0)")
-    pairs = grouped.groupBy("__gid").agg(F.sum((n * (n - 1) / 2).cast("decimal(38,0)")).alias("__pairs"))
-    k = len(fields)
-    out = {frozenset(s): 0 for r in range(k + 1) for s in combinations(fields, r)}
-    for row in pairs.collect():
-        gid = row["__gid"]
-        agreeing = frozenset(f for i, f in enumerate(fields) if not (gid >> (k - 1 - i)) & 1)
-        out[agreeing] = int(row["__pairs"])
+    return groups.where("__n > 1").groupBy("__set").agg(F.sum((n * (n - 1) / 2).cast("decimal(38,0)")).alias("__pairs"))
+
+
+def agreement_at_least(keys: DataFrame, fields: Sequence[str]) -> dict[frozenset[str], int]:
+    """For every set T of fields: candidate pairs (same block) agreeing on at least all of T.
+
+    Values are compared by 64-bit hashes. Each set is counted with its field of most values as the lead.
+    """
+    codes = [F.when(~F.col(f)["missing"], F.xxhash64(F.col(f)["value"])).alias(f) for f in fields]
+    profiles = stage_table(
+        keys.select(F.xxhash64(BLOCK).alias(BLOCK), *codes).groupBy(BLOCK, *fields).agg(F.count(F.lit(1)).alias("__w")), "field_profiles"
+    )
+    distinct = profiles.agg(*[F.approx_count_distinct(f).alias(f) for f in fields]).first() if fields else {}
+    leads = sorted(fields, key=lambda f: -distinct[f])
+    bits = {f: 1 << i for i, f in enumerate(fields)}
+    counts = [_pair_counts(profiles.groupBy(BLOCK).agg(F.sum("__w").alias("__n")).withColumn("__set", F.lit(0)))]
+    counts += [_pairs_led_by(profiles, lead, leads[i + 1 :], bits) for i, lead in enumerate(leads)]
+    out = {frozenset(s): 0 for r in range(len(fields) + 1) for s in combinations(fields, r)}
+    for row in reduce(DataFrame.unionByName, counts).collect():
+        out[frozenset(f for f in fields if row["__set"] & bits[f])] = int(row["__pairs"])
     return out
 
 

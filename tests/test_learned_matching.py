@@ -175,3 +175,13 @@ def test_job_returns_one_row_per_field(spark, sf001):
         assert r["agreeing_pairs"] <= r["candidate_pairs"]
     name = next(r for r in rows if r["field"] == "property_name")
     assert name["agree_weight"] > 0
+
+
+def test_sets_of_fields_are_counted_where_their_lead_arrives(spark):
+    """Made-up records: the sets of a lead's fields take no shuffle of their own."""
+    row = "block bigint, name bigint, price bigint, rooms bigint, __w bigint"
+    profiles = spark.createDataFrame([(1, 5, 9, 2, 1), (1, 5, 9, 3, 1), (1, 5, None, 2, 2), (1, 6, 9, 2, 1), (2, 5, 9, 2, 1)], row)
+    found = LM._pairs_led_by(profiles.withColumnRenamed("block", LM.BLOCK), "name", ["price", "rooms"], {"name": 1, "price": 2, "rooms": 4})
+    assert {r["__set"]: int(r["__pairs"]) for r in found.collect()} == {1: 6, 3: 1, 5: 3}
+    plan = found._jdf.queryExecution().sparkPlan().toString() + found._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "__values" in line]
