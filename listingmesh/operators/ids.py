@@ -15,22 +15,31 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_BUCKET = 2_000_000
+ROWS_PER_BUCKET = 100_000
+"""A bucket is ranked by one task, so this bounds what a task reads."""
+
 MAX_BUCKETS = 4096
 _BUCKET = "__id_bucket"
 _OFFSET = "__id_offset"
 
 
 def _bucket_expr(value: Column, bounds: list) -> Column:
-    """Index of the bucket holding ``value``: a balanced comparison tree over sorted bounds."""
+    """Index of the bucket holding ``value``: how many of the sorted bounds it reaches.
+
+    Bounds are searched in two steps, first for the run of them that holds the value, so that the work of a row
+    grows with the square root of their number.
+    """
+    if not bounds:
+        return F.lit(0)
 
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
+    def above(some: Column) -> Column:
+        return F.size(F.filter(some, lambda bound: value < bound))
 
-    return build(0, len(bounds))
+    length = math.isqrt(len(bounds) - 1) + 1
+    runs = [bounds[i : i + length] for i in range(0, len(bounds), length)]
+    run = F.lit(len(runs) - 1) - above(F.array(*[F.lit(r[0]) for r in runs]))
+    held = F.get(F.array(*[F.array(*[F.lit(x) for x in r]) for r in runs]), run)
+    return F.when(run < 0, F.lit(0)).otherwise(run * length + F.size(held) - above(held))
 
 
 def range_bounds(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_BUCKET, max_buckets: int = MAX_BUCKETS) -> list:
@@ -38,7 +47,7 @@ def range_bounds(df: DataFrame, order_col: str, rows_per_bucket: int = ROWS_PER_
 
     One aggregate job returns the row count and a quantile grid; both are bounded in size.
     """
-    grid = 256
+    grid = 1024
     stats = df.agg(
         F.count(F.lit(1)).alias("n"),
         F.percentile_approx(F.col(order_col), [i / grid for i in range(1, grid)], 10_000).alias("q"),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from listingmesh.operators.ids import assign_row_ids
+from listingmesh.operators.ids import _bucket_expr, assign_row_ids, range_bounds
 from listingmesh.operators.quality import ConstraintViolationError
 from listingmesh.plans import jobs
 from listingmesh.plans import loading as LD
@@ -142,3 +142,14 @@ def test_load_sets_long_texts_aside(spark, sf01, source, load, limited):
     for r in read_published(spark, target, "rejected_listings").collect():
         assert tuple(r)[:-1] == tuple(long_rows[r["row_ord"]])
         assert r["reason"].startswith("over 255 characters: ")
+
+
+def test_rows_of_one_numbering_are_ranked_by_several_tasks(spark):
+    rows = spark.range(0, 450_000, 1, 6).select((F.col("id") * 3 + 7).alias("place"))
+    numbered = assign_row_ids(rows, "place", "n")
+    assert numbered.where("place <> (n - 1) * 3 + 7").count() == 0
+    bounds = range_bounds(rows, "place")
+    assert len(bounds) == 4
+    wanted = [(x, sum(bound <= x for bound in bounds)) for bound in bounds for x in (bound - 1, bound, bound + 1)]
+    found = spark.createDataFrame(wanted, "x long, bucket int").withColumn("found", _bucket_expr(F.col("x"), bounds))
+    assert found.where("found <> bucket").count() == 0
