@@ -8,7 +8,7 @@ from itertools import permutations
 import pytest
 
 from listingmesh.plans import jobs
-from listingmesh.plans.column_matching import MIN_SIMILARITY, best_assignment, column_similarities, match_columns
+from listingmesh.plans.column_matching import MIN_SIMILARITY, best_assignment, column_histograms, column_similarities, match_columns, match_histograms
 
 SOURCE_3 = {
     "name": "property_name", "title": "property_title", "price": "price", "location": "location", "total_area": "total_area",
@@ -62,3 +62,11 @@ def test_columns_without_values_match_nothing(spark):
         rows = match_columns(source, shared, "new").collect()
         assert [tuple(r) for r in rows] == [("new", "a", None, None, None, None), ("new", "b", None, None, None, None)]
     assert {r.shared_column for r in match_columns(shared, empty, "new").collect()} == {None}
+
+
+def test_histograms_of_several_tables_count_as_those_of_all_their_rows(spark):
+    source = spark.createDataFrame([("Green Park", 2), ("Old Mill", 3), (None, 3)], "a string, b int")
+    known = [spark.createDataFrame(rows, "name string, rooms int") for rows in ([("green park", 2), ("green hill", 2)], [("old mill", 3), ("", None), ("old mill", 9)])]
+    found = match_histograms(column_histograms(source), [column_histograms(t) for t in known], source.columns, known[0].columns, "new")
+    assert found.collect() == match_columns(source, known[0].unionByName(known[1]), "new").collect()
+    assert [r.shared_column for r in found.collect()] == ["name", "rooms"]
