@@ -8,7 +8,7 @@ from itertools import combinations
 
 import pytest
 
-from listingmesh.plans import jobs
+from listingmesh.plans import dependencies, jobs
 from listingmesh.plans.dependencies import column_dependencies
 
 
@@ -40,3 +40,17 @@ def test_near_rules_and_empty_tables(spark):
     found = {(r.determinant, r.dependent): r.n_exceptions for r in column_dependencies(table, "t").collect()}
     assert found == plain(rows, table.columns) and found["location", "city"] == 1 and found["id", "city"] == 0
     assert [r.n_exceptions for r in column_dependencies(table.limit(0), "t").collect()] == [0] * 9
+
+
+def test_rows_are_dealt_out_by_column_not_by_rule(spark, monkeypatch):
+    """Made-up rows in small buckets, with frequent values in some columns: 24 rules, but each row is sent four times at most."""
+    sent = []
+    deal_out = dependencies._deal_out
+    monkeypatch.setattr(dependencies, "_deal_out", lambda *args: sent.append(deal_out(*args)) or sent[-1])
+    monkeypatch.setattr(dependencies, "BUCKET_ROWS", 100)
+    rows = [(i % 7 if i % 3 else None, i * i % 211, f"{i // 2}", "often" if i % 5 else f"{i % 50}") for i in range(1200)]
+    table = spark.createDataFrame(rows, "a int, b int, c string, d string")
+    found = {(r.determinant, r.dependent): r.n_exceptions for r in column_dependencies(table, "t").collect()}
+    assert found == plain(rows, table.columns)
+    assert 0 < sent[0].count() <= len(rows) * len(table.columns)
+    assert sent[0].groupBy("lead", "bucket").count().agg({"count": "max"}).first()[0] < 300
