@@ -80,6 +80,8 @@ def assign_row_ids(
     counts = bucketed.groupBy(_BUCKET).agg(F.count(F.lit(1)).alias("__n"))
     running = Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_BUCKET, F.coalesce(F.sum("__n").over(running), F.lit(0)).alias(_OFFSET))
+    if len(bounds) >= int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+        bucketed = bucketed.repartition(2 * len(bounds), _BUCKET)  # else tasks get more buckets as the table grows
     rank = F.row_number().over(Window.partitionBy(_BUCKET).orderBy(order_col, *then_by))
     ranked = bucketed.join(F.broadcast(offsets), _BUCKET).withColumn(id_col, (F.col(_OFFSET) + rank).cast("bigint"))
     return ranked.drop(_BUCKET, _OFFSET)

@@ -32,6 +32,15 @@ MISSING_TOKENS = (
 )
 
 
+ROWS_PER_FILE = 50_000
+"""A file with quoted newlines is read by one task, so this bounds what a task reads."""
+
+
+def in_files(df: DataFrame, order_col: str) -> DataFrame:
+    """``df`` sorted by ``order_col``, in as many partitions as its rows need files."""
+    return df.repartitionByRange(df.count() // ROWS_PER_FILE + 1, order_col).sortWithinPartitions(order_col)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Overwrite ``path`` with one headed CSV folder (no index column)."""
     writer = df.write.mode("overwrite")

@@ -38,6 +38,21 @@ def test_missing_tokens_and_quotes(spark):
     assert got == {1: ('say "hi"', None), 2: ("two\nlines", None), 3: ("  padded  ", "₹ 5 L"), 4: (None, None)}
 
 
+def test_landed_files_are_small_and_in_order(spark, sf001, monkeypatch):
+    monkeypatch.setattr(CSV, "ROWS_PER_FILE", 20)
+    got, n = jobs.scan_listing_csv(spark, sf001), jobs.s3(spark, sf001).count()
+    assert len(got.inputFiles()) > 8 and got.agg(F.max("row_pos")).first()[0] == n
+    names = assign_row_ids(jobs.s3(spark, sf001), "row_ord", "row_pos").select("row_pos", "name")
+    _same(got.select("row_pos", "name"), CSV.null_missing_tokens(names, ["name"]))
+
+
+def test_tasks_number_few_buckets_in_large_tables(spark):
+    rows = spark.range(4000).withColumn("id", 3 * F.col("id"))
+    got = assign_row_ids(rows, "id", "n", bounds=list(range(120, 12000, 120)))
+    assert got.where("id <> 3 * (n - 1)").isEmpty() and got.count() == 4000
+    assert got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 240
+
+
 def test_part_files_are_ordered_by_number(spark):
     names = ["part-00002-x.csv", "part-10001-x.csv", "part-100000-x.csv", "part-99999-x.csv"]
     files = spark.createDataFrame([(name,) for name in names], "__file string")
