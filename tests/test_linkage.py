@@ -5,10 +5,13 @@ from __future__ import annotations
 import os
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
-from listingmesh.functions.similarity import jaro_winkler
+from listingmesh.functions.similarity import jaro_winkler, matching_pairs, read_names
+from listingmesh.llm.grouping import stars
 from listingmesh.plans import jobs
+from listingmesh.plans.linkage import connecting_pairs
 
 SEPARATORS = "\x1c\x1d\x1e\x1f"
 
@@ -197,3 +200,23 @@ def test_names_that_all_match_give_few_links(spark):
     partners = {r["name_key"]: tuple(r["__partner"]) for r in linkage.best_partners(groups, cell_groups=100).collect()}
     assert len(partners) == 300
     assert all(partner == (2, 298 if name.endswith("299") else 299) for name, partner in partners.items())
+
+
+@pytest.mark.parametrize("same", [True, False])
+def test_few_pairs_connect_what_all_matching_pairs_do(same):
+    rng = np.random.default_rng(5)
+    parts = [["green", "grand", "royal", "hill", "zq"], ["valley", "park", "court", "x"], ["heights", "homes", "one", ""]]
+    names = sorted({f"{' '.join(rng.choice(p) for p in parts)} {k % 97}" for k in range(1500)} | {f"7777777{k}" for k in range(9)} | {"", "a", "b"})
+    lists = [names] if same else [names[::2], names[1::2]]
+    read = read_names(*lists)
+    shift = 0 if same else len(lists[0])
+
+    def components(i, j):
+        lowest, nodes = stars(i, j + shift)
+        return dict(zip(nodes.tolist(), lowest.tolist()))
+
+    i, j = matching_pairs(read[0], read[-1], same)
+    x, y = connecting_pairs(read[0], read[-1], same, block_rows=16)
+    assert components(x, y) == components(i, j)
+    assert len(set(components(i, j).values())) > 1
+    assert len(x) < len(i) / 2
