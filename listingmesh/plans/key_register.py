@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from listingmesh.operators.ids import assign_row_ids
 from listingmesh.operators.lookups import lookup_key
 from listingmesh.plans.listings import NOT_SPECIFIED, UNKNOWN
+from listingmesh.session import stage_table
 from listingmesh.sources import payloads as PL
 from listingmesh.sources.publish import current_version, publish_tables, read_published
 
@@ -51,7 +52,7 @@ def register_keys(spark: SparkSession, register: str, rows: DataFrame, order: tu
     keyed = rows
     for table, key, value in DIMENSIONS:
         known = read_published(spark, register, table) if started else None
-        tables[table] = extend_dimension(known, keyed, key, value, order)
+        tables[table] = stage_table(extend_dimension(known, keyed, key, value, order), "extended_dimensions")
         if table == "cities":
             keyed = lookup_key(keyed, tables[table], ["city"], "city_id")
     publish_tables(spark, tables, register)
@@ -74,5 +75,6 @@ def delivered_rows(payloads: DataFrame) -> DataFrame:
 def keys_of_deliveries(spark: SparkSession, register: str, listings: DataFrame, payloads: DataFrame) -> DataFrame:
     """Load the flat listings, then all delivered ones; per delivered listing its payload_id, position and keys."""
     register_keys(spark, register, listings.select("row_ord", "city", "location", "property_type"), ("row_ord",))
-    keyed = register_keys(spark, register, delivered_rows(payloads), ("landed", "payload_id", "position"))
+    delivered = stage_table(delivered_rows(payloads), "delivered_rows")  # every dimension reads them, so payloads are parsed once
+    keyed = register_keys(spark, register, delivered, ("landed", "payload_id", "position"))
     return keyed.select("payload_id", "position", "city_id", "location_id", "property_type_id")

@@ -110,3 +110,8 @@ def test_keys_of_the_tables(spark, sf001):
     rows = found.select("city_id", F.nullif("city", F.lit("Unknown")).alias("city")).distinct().collect()
     assert len({r.city_id for r in rows}) == len(rows) == len({r.city for r in rows})
     assert all(r.city_id == cities[r.city] if r.city in cities else r.city_id > len(cities) for r in rows)
+
+
+def test_payloads_are_parsed_once_for_all_dimensions(spark, sf001):
+    payloads = jobs.payloads(spark, sf001)
+    assert not set(payloads.inputFiles()) & set(jobs.stable_dimension_keys(spark, sf001).inputFiles())
