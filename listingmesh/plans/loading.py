@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from listingmesh.operators.quality import ConstraintViolationError, audit_tables, union_all
 from listingmesh.plans import checks as C
 from listingmesh.plans import normalise as N
-from listingmesh.session import join_path
+from listingmesh.session import join_path, stage_table
 from listingmesh.sources.publish import publish_tables
 
 
@@ -27,14 +27,9 @@ class CheckFailedError(RuntimeError):
         self.failed = failed
 
 
-def _persist_all(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
-    """Cache tables that are both checked and written, so the check and the write share one compute."""
-    return {name: df.persist() for name, df in tables.items()}
-
-
-def _unpersist_all(tables: dict[str, DataFrame]) -> None:
-    for df in tables.values():
-        df.unpersist()
+def _with_staged_properties(tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    """The properties table is both checked and written, so its keys are looked up once for both."""
+    return tables | {"properties": stage_table(tables["properties"], "properties")}
 
 
 def audit_snowflake(tables: dict[str, DataFrame]) -> DataFrame:
@@ -53,28 +48,22 @@ def _raise_on_violations(audit: DataFrame, what: str) -> None:
 
 def write_snowflake(spark: SparkSession, flat: DataFrame, target: str) -> dict[str, DataFrame]:
     """Normalise, run the four checks, and publish the five tables only if every check passes."""
-    tables = _persist_all(N.normalise_snowflake(flat))
-    try:
-        failed = [r for r in C.check_snowflake(flat, tables).collect() if not r["passed"]]
-        if failed:
-            raise CheckFailedError(f"normalisation checks failed, nothing was written: {failed}", failed)
-        publish_tables(spark, tables, target, order=N.SNOWFLAKE_TABLES)
-    finally:
-        _unpersist_all(tables)
+    tables = _with_staged_properties(N.normalise_snowflake(flat))
+    failed = [r for r in C.check_snowflake(flat, tables).collect() if not r["passed"]]
+    if failed:
+        raise CheckFailedError(f"normalisation checks failed, nothing was written: {failed}", failed)
+    publish_tables(spark, tables, target, order=N.SNOWFLAKE_TABLES)
     return tables
 
 
 def write_vertical(spark: SparkSession, flat: DataFrame, target: str) -> dict[str, DataFrame]:
     """Split, verify the rebuild is lossless, and publish the four fragments only if it is."""
-    tables = _persist_all(N.normalise_vertical(flat))
-    try:
-        diff = C.vertical_diff(flat, tables).filter(F.col("mismatches") > 0).collect()
-        if diff:
-            examples = {r["column_name"]: C.differing_examples(flat, tables, r["column_name"]).collect() for r in diff}
-            raise CheckFailedError(f"rebuild differs from the input, nothing was written: {examples}", diff)
-        publish_tables(spark, tables, target, order=N.VERTICAL_TABLES)
-    finally:
-        _unpersist_all(tables)
+    tables = _with_staged_properties(N.normalise_vertical(flat))
+    diff = C.vertical_diff(flat, tables).filter(F.col("mismatches") > 0).collect()
+    if diff:
+        examples = {r["column_name"]: C.differing_examples(flat, tables, r["column_name"]).collect() for r in diff}
+        raise CheckFailedError(f"rebuild differs from the input, nothing was written: {examples}", diff)
+    publish_tables(spark, tables, target, order=N.VERTICAL_TABLES)
     return tables
 
 
@@ -100,13 +89,10 @@ def _load(
 ) -> DataFrame:
     """Audit, then publish all tables and the rejected listings together; returns the rows written per table."""
     accepted, rejected = split_rejected(flat, limited)
-    tables = _persist_all(normalise(accepted))
-    try:
-        _raise_on_violations(audit(tables), target)
-        names = (*order, REJECTED)
-        version = publish_tables(spark, typed(tables) | {REJECTED: rejected}, target, order=names)
-    finally:
-        _unpersist_all(tables)
+    tables = _with_staged_properties(normalise(accepted))
+    _raise_on_violations(audit(tables), target)
+    names = (*order, REJECTED)
+    version = publish_tables(spark, typed(tables) | {REJECTED: rejected}, target, order=names)
     return union_all([
         spark.read.parquet(join_path(target, version, name)).agg(F.count(F.lit(1)).alias("rows_loaded"))
         .select(F.lit(name).alias("table_name"), "rows_loaded")

@@ -8,7 +8,8 @@ gets a key, so lookups match NULL to NULL.
 Vertical source: ``properties``, ``location``, ``pricing`` and ``features`` fragments keyed by row
 id; ``location`` is keyed by the id of the first row holding the value, so its ids have gaps.
 
-Every table is derived from one id-numbered frame, so one scan feeds the whole plan.
+Every table is derived from one id-numbered table, which is staged, and so are the dimensions: listings are
+numbered once, and small dimensions are broadcast instead of sending the listings to them.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from listingmesh.functions.flags import parse_flag, parse_whole_number
 from listingmesh.operators.ids import assign_row_ids, dense_dimension, first_row_dimension
 from listingmesh.operators.lookups import lookup_key
+from listingmesh.session import stage_table
 
 ORDER_COL = "row_ord"
 
@@ -111,11 +113,11 @@ def location_dimension(flat: DataFrame, cities: DataFrame | None = None) -> Data
 
 def normalise_snowflake(flat: DataFrame) -> dict[str, DataFrame]:
     """Flat source-2 listings to cities, locations, property_types, rooms and properties."""
-    cities = city_dimension(flat)
-    types = property_type_dimension(flat)
-    rooms = room_config_dimension(flat)
-    locations = location_dimension(flat, cities)
-    base = snowflake_base(flat)
+    cities = stage_table(city_dimension(flat), "dimensions")
+    types = stage_table(property_type_dimension(flat), "dimensions")
+    rooms = stage_table(room_config_dimension(flat), "dimensions")
+    locations = stage_table(location_dimension(flat, cities), "dimensions")
+    base = stage_table(snowflake_base(flat), "numbered_listings")
     fact = lookup_key(base, locations.select("location_id", "location", "city"), ["location", "city"], "location_id")
     fact = lookup_key(fact, types, ["property_type"], "property_type_id")
     fact = lookup_key(fact, rooms, ["total_rooms", "bhk_int"], "room_config_id", dim_on=["total_rooms", "bhk"])
@@ -157,8 +159,8 @@ def vertical_location_dimension(flat: DataFrame, base: DataFrame | None = None)
 
 def normalise_vertical(flat: DataFrame) -> dict[str, DataFrame]:
     """Flat source-3 listings to location, properties, features and pricing fragments."""
-    base = vertical_base(flat)
-    location = vertical_location_dimension(flat, base)
+    base = stage_table(vertical_base(flat), "numbered_listings")
+    location = stage_table(vertical_location_dimension(flat, base), "dimensions")
     keyed = lookup_key(base, location, ["location"], "locationid", how="inner")
     properties = keyed.select("propertyid", "name", "title", "description", "locationid", "total_area")
     pricing = base.select(F.col("propertyid").alias("priceid"), "price", "price_per_sqft", "propertyid")

@@ -12,6 +12,7 @@ from listingmesh.plans import loading as LD
 from listingmesh.plans import normalise as N
 from listingmesh.plans.sqlfiles import load_sql
 from listingmesh.session import fresh_output_dir
+from listingmesh.sources.tables import read_table
 
 from conftest import assert_same
 
@@ -153,3 +154,10 @@ def test_rows_of_one_numbering_are_ranked_by_several_tasks(spark):
     wanted = [(x, sum(bound <= x for bound in bounds)) for bound in bounds for x in (bound - 1, bound, bound + 1)]
     found = spark.createDataFrame(wanted, "x long, bucket int").withColumn("found", _bucket_expr(F.col("x"), bounds))
     assert found.where("found <> bucket").count() == 0
+
+
+@pytest.mark.parametrize("table, normalise", [("listings_s2", N.normalise_snowflake), ("listings_s3", N.normalise_vertical)])
+def test_listings_are_read_and_numbered_once_for_all_tables(spark, sf001, table, normalise):
+    flat = read_table(spark, sf001, table)
+    for df in normalise(flat).values():
+        assert not set(flat.inputFiles()) & set(df.inputFiles())
